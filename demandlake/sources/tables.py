@@ -44,12 +44,33 @@ def nan_measures_to_null(df: DataFrame, cols=MEASURES) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in present})
 
 
-def write_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by=None) -> None:
-    """Store a frame as a catalog table, replacing rows and schema by default."""
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage path of an output table: a folder named for it in the session warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
+def write_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
+    """Store a frame as a catalog table and return the stored table.
+
+    The rows are written to the table's own folder and the catalog entry points
+    at that folder, so a re-run in a fresh session replaces the same data
+    instead of failing on a leftover location.
+    """
+    spark = df.sparkSession
+    path = table_location(spark, name)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    writer.save(path)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet")
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+    else:
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+        spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def create_table(spark: SparkSession, name: str, schema, if_exists: str = "error") -> None:
@@ -65,31 +86,29 @@ def create_table(spark: SparkSession, name: str, schema, if_exists: str = "error
 
 
 def clone_schema(spark: SparkSession, src: str, dst: str) -> None:
-    """Create an empty table shaped like ``src`` (replacing ``dst``)."""
-    spark.sql(f"DROP TABLE IF EXISTS {dst}")
-    spark.sql(f"CREATE TABLE {dst} LIKE {src} USING parquet")
+    """Create an empty table shaped like ``src``, replacing ``dst``."""
+    empty = spark.table(src).where("false")
+    write_table(empty, dst)
 
 
-def backup_table(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy every row of ``src`` into a fresh table of the same shape."""
+def backup_table(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Copy every row of ``src`` into a table of the same shape, by position."""
     clone_schema(spark, src, dst)
     spark.table(src).write.insertInto(dst, overwrite=True)
+    spark.catalog.refreshTable(dst)
+    return spark.table(dst)
 
 
-def replace_table(spark: SparkSession, name: str, df: DataFrame) -> None:
-    """Rewrite a table from a frame that may read it: stage, swap, drop the old copy.
+def replace_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Rewrite a table from a frame that may read it.
 
-    Parquet catalog tables cannot be overwritten while being read, so the new
-    rows go to a staging table first; the swap is two renames and is not atomic.
+    A table cannot be overwritten while the same plan reads it, so the new rows
+    are first materialized in the shared checkpoint folder, which cuts the
+    lineage back to the old files; then the table is overwritten.
     """
-    staging, retired = f"{name}__staging", f"{name}__retired"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    spark.sql(f"DROP TABLE IF EXISTS {retired}")
-    write_table(df, staging)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {retired}")
+    from demandlake.session import cut_lineage
+
+    return write_table(cut_lineage(df), name)
 
 
 def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
