@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick_one(df: DataFrame, keys: Sequence[str], order: list) -> DataFrame:
+def pick_first(df: DataFrame, keys: Sequence[str], order: list) -> DataFrame:
+    """One row per ``keys``: the first under ``order`` (a ranked window filtered to rank 1)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
@@ -23,13 +24,13 @@ def latest_versions(df: DataFrame, key: str | Sequence[str] = "id", version: str
                     tie_break: Sequence = ()) -> DataFrame:
     """One row per key: the row with the largest ``version`` (ties by ``tie_break``)."""
     keys = [key] if isinstance(key, str) else list(key)
-    return _pick_one(df, keys, [F.col(version).desc(), *tie_break])
+    return pick_first(df, keys, [F.col(version).desc(), *tie_break])
 
 
 def earliest_versions(df: DataFrame, key: str | Sequence[str] = "id", version: str = "received_at") -> DataFrame:
     """One row per key: the row with the smallest ``version``."""
     keys = [key] if isinstance(key, str) else list(key)
-    return _pick_one(df, keys, [F.col(version).asc()])
+    return pick_first(df, keys, [F.col(version).asc()])
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
