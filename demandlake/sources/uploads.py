@@ -97,10 +97,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(~measure_ok, F.lit("bad_measure"))
         .when(F.col("_demand").isNull() | (F.col("_demand") < 0), F.lit("bad_demand"))
     )
-    return rows.select(
-        "upload_id", "line_no", "line", "uploaded_at",
-        *[F.col(f"_{k}").alias(k) for k in typed], reason.alias("reason"),
-    )
+    # The verdict and the typed fields come out of a one-row generator: a
+    # filter on them then stays above it, so each line is split and parsed
+    # once, instead of the parse being inlined into the pushed-down filter.
+    verdict = F.struct(*[F.col(f"_{k}").alias(k) for k in typed], reason.alias("reason"))
+    return rows.select("upload_id", "line_no", "line", "uploaded_at", F.inline(F.array(verdict)))
 
 
 def parsed_uploads(lines: DataFrame) -> DataFrame:
