@@ -87,7 +87,11 @@ def month_end(ts) -> Column:
     return F.last_day(F.to_date(_col(ts)))
 
 
+def micros_between(later, earlier) -> Column:
+    """Microseconds from ``earlier`` to ``later``, as wall-clock arithmetic (no time-zone shifts)."""
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
+
+
 def hours_between(later, earlier) -> Column:
     """Fractional hours from ``earlier`` to ``later`` (TIMESTAMP_NTZ inputs)."""
-    seconds = F.unix_micros(_col(later).cast("timestamp")) - F.unix_micros(_col(earlier).cast("timestamp"))
-    return seconds.cast("double") / F.lit(3_600_000_000.0)
+    return micros_between(later, earlier).cast("double") / F.lit(3_600_000_000.0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.functions.timestamps import hours_between, month_start, parse_hour
+from demandlake.functions.timestamps import hours_between, micros_between, month_start, parse_hour
 from demandlake.operators.profiling import histogram, missing_counts, value_counts
 from demandlake.operators.versions import drop_exact_duplicates, earliest_versions
 from demandlake.plans.base import CURRENT_READINGS_SQL, VALID_ROWS_SQL, current_readings, valid_rows
@@ -89,7 +89,7 @@ def station_hourly_gaps(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("c")
     )
     first = hours.groupBy("station_id").agg(F.min("ts").alias("first_ts"))
-    micros = F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("first_ts").cast("timestamp"))
+    micros = micros_between("ts", "first_ts")
     hour = F.lit(3_600_000_000)
     per = hours.join(first, "station_id").groupBy("station_id").agg(
         F.first("first_ts").alias("first_ts"), F.max("ts").alias("last_ts"),
