@@ -26,12 +26,20 @@ def pearson_tests(df: DataFrame, cols: Sequence[str], target: str, keys: Sequenc
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_x"))
                             for c in cols])).alias("_p"),
     ).select(*keys, "_y", "_p.*")
+    pair = F.col("_x").isNotNull() & F.col("_y").isNotNull()
     m = long.groupBy(*keys, "column_name").agg(
         F.regr_count("_y", "_x").alias("n"), F.regr_sxx("_y", "_x").alias("sxx"),
         F.regr_syy("_y", "_x").alias("syy"), F.regr_sxy("_y", "_x").alias("sxy"),
+        F.min(F.when(pair, F.col("_x"))).alias("x_lo"), F.max(F.when(pair, F.col("_x"))).alias("x_hi"),
+        F.min(F.when(pair, F.col("_y"))).alias("y_lo"), F.max(F.when(pair, F.col("_y"))).alias("y_hi"),
     )
-    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    # A constant column has no correlation; the moment sums alone can leave
+    # rounding residue instead of an exact zero, so constancy is tested exactly.
+    varies = (F.col("x_lo") < F.col("x_hi")) & (F.col("y_lo") < F.col("y_hi"))
+    r = F.when(varies & (F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    # greatest and least skip NULLs, so clamp only a defined r.
+    r = F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
     return m.select(
         *keys, "column_name", F.lit("pearson").alias("test"), F.col("n").cast("long").alias("n"),
         r.alias("statistic"), F.lit(None).cast("int").alias("df1"),
