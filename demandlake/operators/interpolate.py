@@ -5,9 +5,15 @@ order. A NULL between two values takes the straight-line value between them
 by position, NULLs after the last value take that value, and NULLs before the
 first value stay NULL.
 
-A window over a whole series would put every row of a large series into one
-task. Instead each series is cut into buckets of a monotone key (by default
-one calendar week of the row's hour):
+Series keyed by station are bounded by the calendar: a station reports once
+per hour (a few hours repeat), so its series never holds more rows than the
+hours of the feed, however many stations there are. Those are filled with
+plain windows partitioned by the key, in one shuffle: all ascending running
+frames share one sort, all descending ones a second.
+
+A single series over the whole table (no keys) would put every row into one
+task. It is cut instead into buckets of a monotone key (by default one
+calendar week of the row's hour):
 
 1. Inside a bucket, rows get a row number and the nearest non-null value on
    each side (one ascending and one descending running frame).
@@ -37,13 +43,41 @@ def week_bucket(ts: str = "ts", days: int = 7) -> Column:
     return F.floor(F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01")) / F.lit(days)).cast("long")
 
 
+def _point(c: str, pos: str) -> Column:
+    return F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("x")))
+
+
+def _line(c: str, pos: Column, prev: Column, nxt: Column) -> Column:
+    slope_fill = prev["x"] + (nxt["x"] - prev["x"]) * (pos - prev["p"]) / (nxt["p"] - prev["p"])
+    return F.coalesce(F.col(c), F.when(nxt.isNotNull(), slope_fill), prev["x"])
+
+
+def interpolate_per_key(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Fill NULLs of ``cols`` by position within each ``keys`` series, with windows over each series."""
+    keys, order = list(keys), list(order)
+    running = (Window.unboundedPreceding, Window.currentRow)
+    up = Window.partitionBy(*keys).orderBy(*[F.col(o).asc() for o in order])
+    down = Window.partitionBy(*keys).orderBy(*[F.col(o).desc() for o in order])
+    rows = df.withColumn("_r", F.row_number().over(up))
+    rows = rows.withColumns({f"_prev_{c}": F.last(_point(c, "_r"), ignorenulls=True).over(up.rowsBetween(*running))
+                             for c in cols})
+    rows = rows.withColumns({f"_next_{c}": F.last(_point(c, "_r"), ignorenulls=True).over(
+        down.rowsBetween(*running)) for c in cols})
+    filled = {c: _line(c, F.col("_r"), F.col(f"_prev_{c}"), F.col(f"_next_{c}")) for c in cols}
+    return rows.withColumns(filled).select(*df.columns)
+
+
 def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[str],
                        bucket: Column | None = None) -> DataFrame:
     """Fill NULLs of ``cols`` linearly by position within each ``keys`` series.
 
-    ``order`` must be unique within a series; ``bucket`` must be non-decreasing
-    in ``order`` within a series (default: calendar weeks of ``ts``).
+    ``order`` must be unique within a series. With ``keys`` and no ``bucket``
+    each series is one window partition; otherwise series are cut into
+    buckets, which must be non-decreasing in ``order`` within a series
+    (default: calendar weeks of ``ts``).
     """
+    if keys and bucket is None:
+        return interpolate_per_key(df, cols, keys, order)
     keys, order = list(keys), list(order)
     bucket = week_bucket() if bucket is None else bucket
     seg_keys = [*keys, "_b"]
@@ -52,15 +86,14 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
     running = (Window.unboundedPreceding, Window.currentRow)
 
     rows = df.withColumn("_b", bucket).withColumn("_r", F.row_number().over(w_up))
-    for c in cols:
-        point = F.when(F.col(c).isNotNull(), F.struct(F.col("_r").alias("p"), F.col(c).alias("x")))
-        rows = rows.withColumn(f"_pin_{c}", F.last(point, ignorenulls=True).over(w_up.rowsBetween(*running)))
-        rows = rows.withColumn(f"_nin_{c}", F.last(point, ignorenulls=True).over(w_down.rowsBetween(*running)))
+    rows = rows.withColumns({f"_pin_{c}": F.last(_point(c, "_r"), ignorenulls=True).over(
+        w_up.rowsBetween(*running)) for c in cols})
+    rows = rows.withColumns({f"_nin_{c}": F.last(_point(c, "_r"), ignorenulls=True).over(
+        w_down.rowsBetween(*running)) for c in cols})
 
     seg_aggs = [F.count(F.lit(1)).alias("_n")]
     for c in cols:
-        point = F.when(F.col(c).isNotNull(), F.struct(F.col("_r").alias("p"), F.col(c).alias("x")))
-        seg_aggs += [F.min(point).alias(f"_sf_{c}"), F.max(point).alias(f"_sl_{c}")]
+        seg_aggs += [F.min(_point(c, "_r")).alias(f"_sf_{c}"), F.max(_point(c, "_r")).alias(f"_sl_{c}")]
     segs = rows.groupBy(*seg_keys).agg(*seg_aggs)
 
     w_seg = Window.partitionBy(*keys).orderBy("_b")
@@ -87,8 +120,7 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
                           F.struct((F.col("_off") + F.col(f"{s}.p")).alias("p"), F.col(f"{s}.x").alias("x")))
         prev = F.coalesce(local(f"_pin_{c}"), F.col(f"_cp_{c}"))
         nxt = F.coalesce(local(f"_nin_{c}"), F.col(f"_cn_{c}"))
-        line = prev["x"] + (nxt["x"] - prev["x"]) * (pos - prev["p"]) / (nxt["p"] - prev["p"])
-        filled[c] = F.coalesce(F.col(c), F.when(nxt.isNotNull(), line), prev["x"])
+        filled[c] = _line(c, pos, prev, nxt)
     out = out.withColumns(filled)
     return out.select(*df.columns)
 

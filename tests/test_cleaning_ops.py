@@ -50,9 +50,9 @@ def _brute_fill(values):
     return out
 
 
-@pytest.mark.parametrize("days", [1, 3, 7, 400])
-def test_interpolation_matches_brute_force_for_any_bucket_width(spark, days):
-    rng = np.random.default_rng(days)
+@pytest.mark.parametrize("days", [None, 1, 3, 7, 400])
+def test_interpolation_matches_brute_force_per_series_and_for_any_bucket_width(spark, days):
+    rng = np.random.default_rng(days or 0)
     rows, expected = [], {}
     start = dt.datetime(2017, 1, 1)
     for station in (1, 2):
@@ -64,7 +64,8 @@ def test_interpolation_matches_brute_force_for_any_bucket_width(spark, days):
         for j, f in enumerate(_brute_fill(vals)):
             expected[station * 1000 + j] = f
     df = spark.createDataFrame(rows, "id long, station_id long, ts timestamp_ntz, temp double")
-    filled = interpolate_linear(df, ["temp"], ["station_id"], ["ts", "id"], bucket=week_bucket("ts", days))
+    bucket = None if days is None else week_bucket("ts", days)
+    filled = interpolate_linear(df, ["temp"], ["station_id"], ["ts", "id"], bucket=bucket)
     got = {r.id: r.temp for r in filled.collect()}
     for k, want in expected.items():
         if want is None:
