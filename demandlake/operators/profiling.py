@@ -33,34 +33,38 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     Per column, NULL and NaN are ignored; the range runs from the minimum to
     the maximum, widened by 0.5 each way when they are equal; the last bin is
     closed so the maximum falls in it. Empty bins are rows with n = 0, and a
-    column without values gives no rows. The per-column ranges form a table of
-    one row per column, small by construction, and are broadcast.
+    column without values gives no rows.
+
+    Two passes: one global aggregate finds the ranges (two numbers per
+    column, brought to the driver), and one pass counts rows per bin with the
+    ranges as literals. Pass the frame materialized if it is costly to compute.
     """
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols]))
-        .alias("p")
-    ).select("p.*").where(F.col("x").isNotNull() & ~F.isnan("x"))
-    ranges = long.groupBy("column_name").agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
-    ranges = ranges.select(
-        "column_name",
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo1"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi_n"),
-    ).withColumn("w", (F.col("hi_n") - F.col("lo1")) / F.lit(float(bins)))
-    binned = long.join(F.broadcast(ranges), "column_name").select(
-        "column_name",
-        F.least(F.lit(bins), F.floor((F.col("x") - F.col("lo1")) / F.col("w")).cast("int") + 1).alias("bin"),
-    )
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
-    spine = ranges.select("column_name", "lo1", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return (
-        spine.join(counts, ["column_name", "bin"], "left")
-        .select(
-            "column_name", F.col("bin").cast("int").alias("bin"),
-            (F.col("lo1") + (F.col("bin") - 1) * F.col("w")).alias("lo"),
-            (F.col("lo1") + F.col("bin") * F.col("w")).alias("hi"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        )
-    )
+    spark = df.sparkSession
+    value = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
+    aggs = []
+    for c in cols:
+        aggs += [F.min(value[c]).alias(f"{c}__mn"), F.max(value[c]).alias(f"{c}__mx")]
+    extent = df.agg(*aggs).first()
+    ranges = {}
+    for c in cols:
+        mn, mx = extent[f"{c}__mn"], extent[f"{c}__mx"]
+        if mn is None:
+            continue
+        lo1, hi_n = (mn - 0.5, mx + 0.5) if mn == mx else (mn, mx)
+        ranges[c] = (lo1, (hi_n - lo1) / bins)
+    schema = "column_name string, bin int, lo double, hi double, n long"
+    if not ranges:
+        return spark.createDataFrame([], schema)
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), value[c].alias("x"),
+                 F.least(F.lit(bins), F.floor((value[c] - F.lit(lo1)) / F.lit(w)).cast("int") + 1).alias("bin"))
+        for c, (lo1, w) in ranges.items()])).alias("p")).select("p.*").where(F.col("x").isNotNull())
+    counts = long.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
+    spine = spark.createDataFrame(
+        [(c, b, lo1 + (b - 1) * w, lo1 + b * w) for c, (lo1, w) in ranges.items() for b in range(1, bins + 1)],
+        "column_name string, bin int, lo double, hi double")
+    return spine.join(counts, ["column_name", "bin"], "left").select(
+        "column_name", "bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ are small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake.functions.labels import temp_band, weather_label
@@ -60,22 +60,19 @@ def city_dominant_weather(spark: SparkSession, root: str, year: int = DEFAULT_YE
     counts = rows.groupBy(
         "city_id", weather_label("weather").alias("weather"), temp_band("temp_feel").alias("temp_category")
     ).agg(F.count(F.lit(1)).alias("n"))
-    weather = (
-        counts.where(F.col("weather").isNotNull()).groupBy("city_id", "weather").agg(F.sum("n").alias("n"))
-        .groupBy("city_id").agg(arg_best(F.col("n"), ["weather"], []).alias("w"))
+    # Per-label and per-band totals are windows over the small count table, so
+    # the report rows are aggregated once and every city keeps its row.
+    counts = counts.withColumn("n_weather", F.sum("n").over(Window.partitionBy("city_id", "weather")))
+    counts = counts.withColumn("n_band", F.sum("n").over(Window.partitionBy("city_id", "temp_category")))
+    weather_ok = F.col("weather").isNotNull()
+    band_ok = F.col("temp_category").isNotNull()
+    best = counts.groupBy("city_id").agg(
+        arg_best(F.when(weather_ok, F.col("n_weather")), ["weather"], []).alias("w"),
+        arg_best(F.when(band_ok, F.col("n_band")), ["temp_category"], []).alias("b"),
     )
-    band = (
-        counts.where(F.col("temp_category").isNotNull()).groupBy("city_id", "temp_category")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("city_id").agg(arg_best(F.col("n"), ["temp_category"], []).alias("b"))
-    )
-    cities = counts.select("city_id").distinct()
-    return (
-        cities.join(weather, "city_id", "left").join(band, "city_id", "left")
-        .select(
-            "city_id", F.col("w.weather").alias("weather"), (-F.col("w._key")).alias("n_weather"),
-            F.col("b.temp_category").alias("temp_category"), (-F.col("b._key")).alias("n_band"),
-        )
+    return best.select(
+        "city_id", F.col("w.weather").alias("weather"), (-F.col("w._key")).alias("n_weather"),
+        F.col("b.temp_category").alias("temp_category"), (-F.col("b._key")).alias("n_band"),
     )
 
 

@@ -18,6 +18,7 @@ from demandlake.operators.resample import monthly, weekly
 from demandlake.operators.significance import significance
 from demandlake.plans.base import VALID_ROWS_SQL, valid_rows
 from demandlake.sources.schemas import CATEGORICALS, MEASURES
+from demandlake.session import cut_lineage
 from demandlake.sources.tables import read_table, write_table
 
 CLEAN_COLUMNS = ["id", "station_id", "city_id", "ts", "season", "holiday", "workingday", "weather",
@@ -68,12 +69,14 @@ def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
 def features_of(clean_df: DataFrame) -> DataFrame:
     """Ten model features per clean reading, demand, and the above-mean demand label.
 
-    The mean is a scalar subquery of the same plan, so no row leaves Spark.
+    The features are materialized in the shared checkpoint folder first, so
+    the mean (a scalar subquery) and the labels read them instead of cleaning
+    the readings twice; no row leaves Spark.
     """
-    base = clean_df.select(
+    base = cut_lineage(clean_df.select(
         "id", *CATEGORICALS, *MEASURES, hour_of_day("ts").alias("hour"),
         weekday_from_monday("ts").alias("dayofweek"), "demand",
-    )
+    ))
     mean = base.agg(F.avg("demand")).scalar()
     return base.withColumn("demand_label", F.when(F.col("demand") > mean, F.lit(1)).otherwise(F.lit(2)))
 
@@ -140,14 +143,20 @@ def city_weekly_resample(spark: SparkSession, root: str) -> DataFrame:
     return out.select("city_id", "week_end", F.col("n").cast("long").alias("n"), "demand")
 
 
+def _test_inputs(spark: SparkSession, root: str, keys=()) -> DataFrame:
+    """The clean columns the tests read, materialized once for the Pearson and ANOVA passes."""
+    return cut_lineage(clean_rows(spark, root).select(*keys, *MEASURES, *CATEGORICALS, "demand"))
+
+
 def significance_tests(spark: SparkSession, root: str) -> DataFrame:
     """Pearson tests of the measures and ANOVA tests of the categorical columns against demand."""
-    return significance(clean_rows(spark, root), MEASURES, CATEGORICALS, "demand")
+    return significance(_test_inputs(spark, root), MEASURES, CATEGORICALS, "demand")
 
 
 def city_significance_tests(spark: SparkSession, root: str) -> DataFrame:
-    """The same tests, computed separately for every city in one pass."""
-    out = significance(clean_rows(spark, root), MEASURES, CATEGORICALS, "demand", keys=["city_id"])
+    """The same tests, computed separately for every city."""
+    rows = _test_inputs(spark, root, ["city_id"])
+    out = significance(rows, MEASURES, CATEGORICALS, "demand", keys=["city_id"])
     return out.select("city_id", "column_name", "test", "n", "statistic", "df1", "df2", "p_value")
 
 

@@ -7,12 +7,13 @@ before anything is computed from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake.functions.timestamps import hours_between, micros_between, month_start, parse_hour
 from demandlake.operators.profiling import histogram, missing_counts, value_counts
 from demandlake.operators.versions import drop_exact_duplicates, earliest_versions
+from demandlake.session import cut_lineage
 from demandlake.plans.base import CURRENT_READINGS_SQL, VALID_ROWS_SQL, current_readings, valid_rows
 from demandlake.sources.schemas import CATEGORICALS, MEASURES
 from demandlake.sources.tables import (
@@ -69,8 +70,8 @@ def null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def measure_histograms(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """Equal-width histograms of the four measures after exact-duplicate removal, before any filling."""
-    rows = drop_exact_duplicates(read_table(spark, root, "readings"))
-    return histogram(rows, MEASURES, bins)
+    rows = drop_exact_duplicates(read_table(spark, root, "readings")).select(*MEASURES)
+    return histogram(cut_lineage(rows), MEASURES, bins)
 
 
 def categorical_value_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -83,16 +84,17 @@ def station_hourly_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per station: first and last valid hour, distinct hours, missing whole hours and repeated hours.
 
     The rows are first reduced to (station, hour, rows); a station's series of
-    distinct hours is bounded by the length of the feed, whatever its volume.
+    distinct hours is bounded by the length of the feed, whatever its volume,
+    so the window that finds each station's first hour stays small.
     """
     hours = valid_rows(read_table(spark, root, "readings"), ["station_id"]).groupBy("station_id", "ts").agg(
         F.count(F.lit(1)).alias("c")
     )
-    first = hours.groupBy("station_id").agg(F.min("ts").alias("first_ts"))
+    hours = hours.withColumn("first_ts", F.min("ts").over(Window.partitionBy("station_id")))
     micros = micros_between("ts", "first_ts")
     hour = F.lit(3_600_000_000)
-    per = hours.join(first, "station_id").groupBy("station_id").agg(
-        F.first("first_ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    per = hours.groupBy("station_id").agg(
+        F.min("first_ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("n_hours"), F.sum("c").alias("n_rows"),
         F.count_if(micros % hour == 0).alias("n_on_grid"),
         F.max(F.floor(micros / hour)).alias("span"),

@@ -10,7 +10,7 @@ than sorts of the fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake.functions.labels import temp_band, weather_label
@@ -126,16 +126,19 @@ def best_month_conditions_of(rows: DataFrame) -> DataFrame:
 
 
 def best_month_demand_by_band_of(rows: DataFrame) -> DataFrame:
-    """Mean demand per band inside the best-demand month, from one grouped pass."""
+    """Mean demand per band inside the best-demand month, from one grouped pass.
+
+    The (month, band) sums are at most 12 x 4 rows; the month means and the
+    month ranking are windows over that small table, so the rows are read once.
+    """
     mb = rows.groupBy(month_text("ts").alias("month"), temp_band("temp_feel").alias("temp_category")).agg(
         F.sum("demand").alias("s"), F.count(F.lit(1)).alias("c")
     )
-    best = (
-        mb.groupBy("month").agg((F.sum("s") / F.sum("c")).alias("m"))
-        .orderBy(F.desc("m"), F.asc("month")).limit(1).select("month")
-    )
+    per_month = Window.partitionBy("month")
+    mb = mb.withColumn("m", F.sum("s").over(per_month) / F.sum("c").over(per_month))
+    mb = mb.withColumn("_rank", F.dense_rank().over(Window.orderBy(F.desc("m"), F.asc("month"))))
     return (
-        mb.join(best, "month", "left_semi")
+        mb.where(F.col("_rank") == 1)
         .select("temp_category", (F.col("s") / F.col("c")).alias("avg_demand"))
         .orderBy(F.desc("avg_demand"))
     )
