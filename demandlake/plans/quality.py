@@ -144,6 +144,18 @@ def approx_active_stations(spark: SparkSession, root: str, rsd: float = 0.01) ->
     )
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """True when both frames hold the same multiset of rows (NULLs compare equal).
+
+    One shuffle: rows of both sides are counted with opposite signs per
+    distinct row, and any non-zero balance is a difference either way.
+    """
+    cols = left.columns
+    tagged = left.withColumn("_side", F.lit(1)).unionByName(right.select(*cols).withColumn("_side", F.lit(-1)))
+    balance = tagged.groupBy(*cols).agg(F.sum("_side").alias("_b"))
+    return balance.where(F.col("_b") != 0).isEmpty()
+
+
 def load_with_backup(spark: SparkSession, root: str, table: str = "readings_primary",
                      backup: str = "readings_backup") -> DataFrame:
     """Load readings as delivered into a table, back it up, and reconcile both.
@@ -159,7 +171,7 @@ def load_with_backup(spark: SparkSession, root: str, table: str = "readings_prim
     copy = backup_table(spark, table, backup)
     if primary.schema != copy.schema:
         raise ValueError(f"backup {backup} does not have the schema of {table}")
-    if not (primary.exceptAll(copy).isEmpty() and copy.exceptAll(primary).isEmpty()):
+    if not same_rows(primary, copy):
         raise ValueError(f"backup {backup} does not hold the rows of {table}")
     counts = row_counts({"primary": primary, "backup": copy})
     return counts
