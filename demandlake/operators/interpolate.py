@@ -127,7 +127,7 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
 
 def interpolate_linear_sql(table: str, cols: Sequence[str], keys: Sequence[str], order: Sequence[str],
                            output: Sequence[str]) -> str:
-    """DuckDB text of the same fill with plain windows over whole series (a reference).
+    """DuckDB text of the same fill with plain windows over whole series, to check the fill.
 
     ``output`` lists the columns to return, in order.
     """

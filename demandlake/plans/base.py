@@ -50,7 +50,7 @@ def load_report_rows(spark: SparkSession, root: str, year: int, columns: Sequenc
     return report_rows(read_table(spark, root, "readings"), year, columns)
 
 
-# DuckDB text of the same row sets, shared by the reference queries below them.
+# DuckDB text of the same row sets, shared by the SQL texts that check the jobs.
 # `readings` is a view of the readings table.
 CURRENT_READINGS_SQL = """
 cur AS (
