@@ -75,3 +75,27 @@ def test_replayed_batch_is_not_counted_twice(spark, odd_root, fresh_dir):
     assert before == after
     assert_same_rows([tuple(r) for r in current_table(spark, paths).collect()],
                      duck(odd_root).sql(STREAM_INGEST_READINGS_SQL).fetchall())
+
+
+def test_batch_that_stopped_after_its_change_log_is_finished_on_replay(spark, odd_root, fresh_dir):
+    from demandlake.functions.labels import no_nan
+    from demandlake.operators.versions import latest_versions
+    from demandlake.sources.schemas import MEASURES
+    from demandlake.streaming.feed import READING_COLUMNS, batch_changes
+
+    paths = FeedPaths.under(fresh_dir)
+    rows = spark.read.parquet(os.path.join(odd_root, "readings.parquet"))
+    cut = F.lit("2017-09-01").cast("timestamp_ntz")
+    apply_batch(spark, rows.where(F.col("received_at") < cut), 0, paths)
+    second = rows.where(F.col("received_at") >= cut)
+    # Stop after the change log of batch 1 is written and before its upsert.
+    batch = latest_versions(second).withColumns({m: no_nan(m) for m in MEASURES}).select(*READING_COLUMNS)
+    changes = batch_changes(spark, batch, paths.current).withColumn("batch_id", F.lit(1))
+    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(paths.changes))
+    apply_batch(spark, second, 1, paths)
+    con = duck(odd_root)
+    assert_same_rows([tuple(r) for r in hourly_demand(change_log(spark, paths)).collect()],
+                     con.sql(STREAM_CITY_HOURLY_DEMAND_SQL).fetchall())
+    assert_same_rows([tuple(r) for r in current_table(spark, paths).collect()],
+                     con.sql(STREAM_INGEST_READINGS_SQL).fetchall())
