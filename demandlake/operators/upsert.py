@@ -53,10 +53,13 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order:
         touched = tagged.select(BLOCK_COLUMN).distinct()
         old = existing.join(touched, BLOCK_COLUMN, "left_semi").select(*tagged.columns)
         tagged = tagged.unionByName(old)
-    merged = cut_lineage(pick_first(tagged, [key], list(order)))
+    merged = pick_first(tagged, [key], list(order))
+    if existing is not None:
+        # The touched blocks are read and then replaced: materialize first.
+        merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BLOCK_COLUMN).parquet(path))
-    return merged.select(BLOCK_COLUMN).distinct().count()
+    return tagged.select(BLOCK_COLUMN).distinct().count()
 
 
 def read_table_rows(spark: SparkSession, path: str) -> DataFrame | None:
