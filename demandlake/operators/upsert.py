@@ -41,11 +41,10 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order: Sequence[Column],
-           block_size: int = DEFAULT_BLOCK_SIZE) -> int:
+           block_size: int = DEFAULT_BLOCK_SIZE) -> None:
     """Merge ``incoming`` into the table at ``path``: per ``key``, the first row under ``order`` wins.
 
-    Returns the number of blocks rewritten. ``incoming`` must have the
-    table's columns (without the block column).
+    ``incoming`` must have the table's columns (without the block column).
     """
     tagged = incoming.withColumn(BLOCK_COLUMN, F.floor(F.col(key) / F.lit(block_size)).cast("long"))
     existing = read_blocks(spark, path)
@@ -59,7 +58,6 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order:
         merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BLOCK_COLUMN).parquet(path))
-    return tagged.select(BLOCK_COLUMN).distinct().count()
 
 
 def read_table_rows(spark: SparkSession, path: str) -> DataFrame | None:

@@ -22,11 +22,12 @@ def test_only_touched_blocks_are_rewritten(spark, fresh_dir):
     path = os.path.join(fresh_dir, "t")
     order = [F.col("v").desc()]
     first = spark.createDataFrame([(i, 1) for i in range(12)], "id long, v int")
-    assert upsert(spark, path, first, "id", order, block_size=4) == 3
+    upsert(spark, path, first, "id", order, block_size=4)
     before = _files(path)
     change = spark.createDataFrame([(5, 2), (6, 0), (13, 7)], "id long, v int")
-    assert upsert(spark, path, change, "id", order, block_size=4) == 2
+    upsert(spark, path, change, "id", order, block_size=4)
     after = _files(path)
+    assert set(after) == {f"{BLOCK_COLUMN}={b}" for b in range(4)}
     assert after[f"{BLOCK_COLUMN}=0"] == before[f"{BLOCK_COLUMN}=0"]
     assert after[f"{BLOCK_COLUMN}=2"] == before[f"{BLOCK_COLUMN}=2"]
     assert after[f"{BLOCK_COLUMN}=1"] != before[f"{BLOCK_COLUMN}=1"]
