@@ -28,10 +28,15 @@ FEATURE_COLUMNS = ["id", *CATEGORICALS, *MEASURES, "hour", "dayofweek", "demand"
 
 
 def clean(readings: DataFrame) -> DataFrame:
-    """The clean-readings plan over a readings frame (see the module docstring)."""
+    """The clean-readings plan over a readings frame (see the module docstring).
+
+    Raw rows per station (replays included) bound each station's series from
+    above; a cheap partial count finds stations too large for one window.
+    """
     rows = valid_rows(readings, [c for c in CLEAN_COLUMNS if c != "ts"])
     rows = rows.withColumn("weather", weather_label("weather")).select(*CLEAN_COLUMNS)
-    return interpolate_linear(rows, MEASURES, keys=["station_id"], order=["ts", "id"])
+    sizes = readings.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
+    return interpolate_linear(rows, MEASURES, keys=["station_id"], order=["ts", "id"], sizes=sizes)
 
 
 def clean_rows(spark: SparkSession, root: str) -> DataFrame:
