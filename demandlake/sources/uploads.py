@@ -65,7 +65,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("line"), "\r\\z", "")
     rows = lines.select("upload_id", "line_no", "uploaded_at", body.alias("line"))
     rows = rows.where((F.col("line_no") != 1) & (F.trim(F.col("line")) != ""))
-    rows = rows.withColumn("_f", F.split(F.col("line"), _SPLIT_OUTSIDE_QUOTES, -1))
+    # The quote-aware split looks ahead to the end of the line at every comma;
+    # lines without quotes take the plain comma split.
+    quoted_split = F.split(F.col("line"), _SPLIT_OUTSIDE_QUOTES, -1)
+    plain_split = F.split(F.col("line"), ",", -1)
+    rows = rows.withColumn("_f", F.when(F.col("line").contains('"'), quoted_split).otherwise(plain_split))
     # Fields, typed values and the verdict are separate projections: each is
     # used several times, and keeping them apart keeps the generated code small.
     rows = rows.select(
