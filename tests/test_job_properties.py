@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandlake.plans import clustering, forecasting, modeling, quality, reports
+from demandlake.plans import cleaning, clustering, forecasting, modeling, quality, reports
 from demandlake.plans.cleaning import clean_rows, significance_tests
 from demandlake.plans.base import valid_rows
 from demandlake.sources.tables import read_table
@@ -134,3 +134,21 @@ def test_yearly_report_agrees_with_its_sections(spark, small_root):
     assert report[("best_demand_month", best.month)] == pytest.approx(best.avg_demand)
     dom = reports.dominant_weather(spark, small_root).first()
     assert report[("dominant_weather", dom.weather)] == dom.n
+
+
+def test_cleaning_report_accounts_for_every_row(spark, odd_root):
+    from demandlake.plans.cleaning import cleaning_report
+    from tests.oracle import duck
+
+    got = cleaning_report(spark, odd_root).first()
+    con = duck(odd_root)
+    rows, versions, ids = con.sql(
+        "SELECT count(*), count(DISTINCT (id, received_at)), count(DISTINCT id) FROM readings").fetchall()[0]
+    kept = con.sql(r"""
+        SELECT count(*) FROM (
+          SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1)
+        WHERE regexp_full_match(trim(timestamp), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+          AND try_cast(trim(timestamp) AS TIMESTAMP) IS NOT NULL""").fetchall()[0][0]
+    assert (got.rows_read, got.replays, got.superseded_versions) == (rows, rows - versions, versions - ids)
+    assert (got.rows_kept, got.invalid_timestamps) == (kept, ids - kept)
+    assert got.rows_kept == cleaning.clean_rows(spark, odd_root).count()
