@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def select_by_type(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the ``numeric`` or ``text`` columns of ``df``, in order, less ``exclude``."""
+    wanted = {"numeric": T.NumericType, "text": T.StringType}[kind]
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, wanted) and f.name not in set(exclude)]
+
+
 def missing_counts(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
     """(column_name, n_missing) per column, in column order; NaN counts in double columns."""
     exprs = []

@@ -15,6 +15,7 @@ from demandlake.functions.labels import weather_label
 from demandlake.functions.timestamps import hour_of_day, in_year, parse_hour, weekday_from_monday
 from demandlake.operators.interpolate import interpolate_linear, interpolate_linear_sql
 from demandlake.operators.resample import monthly, weekly
+from demandlake.operators.profiling import select_by_type
 from demandlake.operators.significance import significance
 from demandlake.plans.base import VALID_ROWS_SQL, valid_rows
 from demandlake.sources.schemas import CATEGORICALS, MEASURES
@@ -153,9 +154,20 @@ def _test_inputs(spark: SparkSession, root: str, keys=()) -> DataFrame:
     return cut_lineage(clean_rows(spark, root).select(*keys, *MEASURES, *CATEGORICALS, "demand"))
 
 
+# Columns that identify a reading or are the tested target, never tested themselves.
+NOT_TESTED = ("id", "station_id", "city_id", "demand")
+
+
 def significance_tests(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson tests of the measures and ANOVA tests of the categorical columns against demand."""
-    return significance(_test_inputs(spark, root), MEASURES, CATEGORICALS, "demand")
+    """Pearson tests of every numeric column and ANOVA tests of every text column against demand.
+
+    The tested columns are picked by type from the clean readings, less the
+    identifiers and the target: the four measures and the four categories.
+    """
+    rows = _test_inputs(spark, root)
+    numeric = select_by_type(rows, "numeric", NOT_TESTED)
+    text = select_by_type(rows, "text", NOT_TESTED)
+    return significance(rows, numeric, text, "demand")
 
 
 def city_significance_tests(spark: SparkSession, root: str) -> DataFrame:

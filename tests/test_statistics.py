@@ -54,3 +54,11 @@ def test_tests_run_per_key_in_one_pass(spark):
         xs = [x for kk, x, _ in rows if kk == k]
         ys = [y for kk, _, y in rows if kk == k]
         assert math.isclose(got[k], float(np.corrcoef(xs, ys)[0, 1]), rel_tol=1e-9)
+
+
+def test_columns_are_picked_by_type(spark):
+    from demandlake.operators.profiling import select_by_type
+
+    df = spark.createDataFrame([(1, 2.0, "a", None)], "id long, x double, s string, t timestamp_ntz")
+    assert select_by_type(df, "numeric", ["id"]) == ["x"]
+    assert select_by_type(df, "text") == ["s"]
