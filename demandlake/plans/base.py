@@ -46,6 +46,19 @@ def report_rows(readings: DataFrame, year: int, columns: Sequence[str] = ALL_REA
     return valid_rows(readings, columns).where(in_year("ts", year))
 
 
+def report_rows_from_current(current: DataFrame, year: int, columns: Sequence[str] = ALL_READING_COLUMNS) -> DataFrame:
+    """Report rows of ``year`` from a table that already holds one current version per id.
+
+    The current table kept by the stream ingestion (or the curated table of
+    the corrections job) makes every report skip the per-id version shuffle:
+    only the parse and the year filter remain.
+    """
+    cols = list(dict.fromkeys(["timestamp", *columns]))
+    rows = current.select(*cols).withColumn("ts", parse_hour("timestamp")).where(F.col("ts").isNotNull())
+    rows = rows.withColumns({m: F.nanvl(F.col(m), F.lit(None).cast("double")) for m in MEASURES if m in rows.columns})
+    return rows.where(in_year("ts", year))
+
+
 def load_report_rows(spark: SparkSession, root: str, year: int, columns: Sequence[str]) -> DataFrame:
     return report_rows(read_table(spark, root, "readings"), year, columns)
 

@@ -13,6 +13,7 @@ from demandlake.plans import cleaning, clustering, forecasting, modeling, qualit
 from demandlake.plans.cleaning import clean_rows, significance_tests
 from demandlake.plans.base import valid_rows
 from demandlake.sources.tables import read_table
+from tests.oracle import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -152,3 +153,13 @@ def test_cleaning_report_accounts_for_every_row(spark, odd_root):
     assert (got.rows_read, got.replays, got.superseded_versions) == (rows, rows - versions, versions - ids)
     assert (got.rows_kept, got.invalid_timestamps) == (kept, ids - kept)
     assert got.rows_kept == cleaning.clean_rows(spark, odd_root).count()
+
+
+def test_reports_from_the_current_table_equal_reports_from_the_feed(spark, odd_root, fresh_dir):
+    from demandlake.plans.base import report_rows_from_current
+    from demandlake.streaming.feed import stream_ingest_readings
+
+    current = stream_ingest_readings(spark, odd_root, fresh_dir)
+    from_current = reports.calendar_extremes_of(report_rows_from_current(current, 2017))
+    assert_same_rows([tuple(r) for r in from_current.collect()],
+                     [tuple(r) for r in reports.calendar_extremes(spark, odd_root).collect()])
