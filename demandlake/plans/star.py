@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from demandlake.functions.labels import no_nan, temp_band, weather_label
 from demandlake.functions.timestamps import hour_of_day, month_name, parse_hour, weekday_name
 from demandlake.plans.base import CURRENT_READINGS_SQL, VALID_ROWS_SQL, current_readings, valid_rows
+from demandlake.session import cut_lineage
 from demandlake.sources.tables import read_table, write_table
 
 FACT_COLUMNS = ["id", "station_id", "city_id", "timestamp", "season", "holiday", "workingday", "humidity",
@@ -61,13 +62,21 @@ def time_dimension(spark: SparkSession, root: str) -> DataFrame:
                        month_name("ts").alias("month"))
 
 
-def normalize(readings: DataFrame) -> dict[str, DataFrame]:
-    """The four star-schema tables from a readings frame: fact, temperature, weather, time."""
+def normalize(readings: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+    """The four star-schema tables from a readings frame: fact, temperature, weather, time.
+
+    With ``materialize`` the current rows and the code table are checkpointed
+    first, for callers that store all four tables.
+    """
     cur = current_readings(readings).withColumns(
         {m: no_nan(m) for m in ["temp", "temp_feel", "humidity", "windspeed"]}
     )
     codes = first_seen_codes(readings.select("id", "weather"))
     banded = cur.withColumn("temp_category", temp_band("temp_feel")).withColumn("label", weather_label("weather"))
+    if materialize:
+        # Four tables are written from the same current rows: pick the versions once.
+        banded = cut_lineage(banded)
+        codes = cut_lineage(codes)
     fact = banded.join(codes.select(F.col("weather").alias("label"), "weather_code"), "label", "left")
     ts = parse_hour("timestamp")
     return {
@@ -81,7 +90,7 @@ def normalize(readings: DataFrame) -> dict[str, DataFrame]:
 
 def normalize_star_schema(spark: SparkSession, root: str, prefix: str = "rentals") -> DataFrame:
     """Write the fact, temperature, weather and time tables (replacing them) and return the fact."""
-    tables = normalize(read_table(spark, root, "readings"))
+    tables = normalize(read_table(spark, root, "readings"), materialize=True)
     stored = {name: write_table(df, f"{prefix}_{name}") for name, df in tables.items()}
     return stored["fact"]
 

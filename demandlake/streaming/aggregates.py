@@ -9,9 +9,10 @@ the same for any cut of the stream into batches, and a correction removes the
 earlier version's contribution exactly. A key whose count returns to zero has
 no rows and is left out.
 
-The daily peak is not linear (a correction can lower the peak reading), so it
-is taken from the maintained current table: one arg-max aggregation per city
-and day, combined map-side.
+The daily peak is not linear (a correction can lower the peak reading); it is
+kept in its own table, updated per micro-batch for the days the batch touched
+(:mod:`streaming.peaks`). :func:`daily_peak` computes the same table in one
+batch from a current-version table.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from demandlake.functions.timestamps import parse_hour, week_end
 from demandlake.operators.ranking import arg_best
 from demandlake.plans.base import VALID_ROWS_SQL
 from demandlake.session import run_scoped_path
-from demandlake.streaming.feed import DEMAND_SUM_TYPE, FeedPaths, change_log, current_table, ingest_feed
+from demandlake.streaming.feed import DEMAND_SUM_TYPE, FeedPaths, change_log, ingest_feed
+from demandlake.streaming.peaks import read_daily_peaks
 
 
 def signed_means(changes: DataFrame, keys: list[Column], count: str, mean: str) -> DataFrame:
@@ -72,7 +74,7 @@ def stream_city_weekly_demand(spark: SparkSession, root: str, base: str | None =
 
 def stream_daily_peak(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Each city's daily peak demand reading over the latest version of each streamed reading."""
-    return daily_peak(current_table(spark, _paths(spark, root, base)))
+    return read_daily_peaks(spark, _paths(spark, root, base).peaks)
 
 
 # ---------------------------------------------------- reference SQL (DuckDB)

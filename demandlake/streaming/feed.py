@@ -10,9 +10,11 @@ streaming query reads it with the declared schema and, per micro-batch
    id blocks the batch touches are read);
 3. writes the batch's *changes* -- for every id whose version advanced, the
    old version with sign -1 (if there was one) and the new one with sign +1 --
-   as one partition of the change log, keyed by batch id;
+   as one partition of the change log, keyed by batch id (and by month);
 4. upserts the new versions into the current table (see
-   :mod:`operators.upsert`).
+   :mod:`operators.upsert`);
+5. updates the daily peak table for the days the batch touched (see
+   :mod:`streaming.peaks`).
 
 Progress is recorded durably in the checkpoint folder. A micro-batch that is
 replayed after a stop finds its change-log partition already written and
@@ -40,6 +42,7 @@ from demandlake.operators.upsert import BLOCK_COLUMN, DEFAULT_BLOCK_SIZE, read_b
 from demandlake.operators.versions import latest_versions
 from demandlake.session import run_scoped_path
 from demandlake.sources.schemas import MEASURES, READINGS_SCHEMA
+from demandlake.streaming.peaks import update_daily_peaks
 
 READING_COLUMNS = READINGS_SCHEMA.fieldNames()
 
@@ -57,11 +60,12 @@ class FeedPaths:
     current: str
     changes: str
     checkpoint: str
+    peaks: str
 
     @staticmethod
     def under(base: str) -> FeedPaths:
         base = base.rstrip("/")
-        return FeedPaths(f"{base}/current", f"{base}/changes", f"{base}/checkpoint")
+        return FeedPaths(f"{base}/current", f"{base}/changes", f"{base}/checkpoint", f"{base}/daily_peaks")
 
 
 def readings_stream(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -102,18 +106,27 @@ def batch_changes(spark: SparkSession, batch: DataFrame, current: str,
     return contribution(old_rows, -1).unionByName(contribution(new_rows, 1))
 
 
+def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
+    """Write one batch's signed contributions as its partition of the change log (by batch and month)."""
+    out = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    out = out.withColumn("month", F.trunc(F.to_date("ts"), "month")).repartition("month")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "month").parquet(path))
+
+
 def apply_batch(spark: SparkSession, rows: DataFrame, batch_id: int, paths: FeedPaths,
                 block_size: int = DEFAULT_BLOCK_SIZE) -> None:
-    """Fold one micro-batch into the change log and the current table (replay-safe)."""
+    """Fold one micro-batch into the change log, the current table and the daily peaks (replay-safe)."""
     batch = latest_versions(rows, "id", "received_at")
     batch = batch.withColumns({m: no_nan(m) for m in MEASURES}).select(*READING_COLUMNS)
     batch = batch.persist()
     try:
         if not _batch_written(spark, paths.changes, batch_id):
-            changes = batch_changes(spark, batch, paths.current, block_size).withColumn("batch_id", F.lit(batch_id))
-            (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(paths.changes))
+            write_changes(batch_changes(spark, batch, paths.current, block_size), batch_id, paths.changes)
         upsert(spark, paths.current, batch, "id", [F.col("received_at").desc()], block_size)
+        log = read_blocks(spark, paths.changes)
+        if log is not None:
+            update_daily_peaks(spark, log, batch_id, paths.peaks)
     finally:
         batch.unpersist()
 
@@ -148,7 +161,7 @@ def change_log(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     log = read_blocks(spark, paths.changes)
     if log is None:
         schema = ("sign int, id bigint, station_id bigint, city_id bigint, ts timestamp_ntz, demand double, "
-                  "received_at timestamp_ntz, batch_id bigint")
+                  "received_at timestamp_ntz, batch_id bigint, month date")
         return spark.createDataFrame([], schema)
     return log
 

@@ -20,6 +20,7 @@ from demandlake.streaming.feed import (
 from demandlake.streaming.aggregates import (
     STREAM_CITY_HOURLY_DEMAND_SQL, STREAM_CITY_WEEKLY_DEMAND_SQL, STREAM_DAILY_PEAK_SQL,
 )
+from demandlake.streaming.peaks import read_daily_peaks
 from tests.oracle import assert_same_rows, duck
 
 
@@ -60,6 +61,8 @@ def test_stream_with_stop_and_restart_equals_batch(spark, odd_root, fresh_dir):
     assert_same_rows([tuple(r) for r in weekly_demand(log).collect()], con.sql(STREAM_CITY_WEEKLY_DEMAND_SQL).fetchall())
     assert_same_rows([tuple(r) for r in daily_peak(current_table(spark, paths)).collect()],
                      con.sql(STREAM_DAILY_PEAK_SQL).fetchall())
+    assert_same_rows([tuple(r) for r in read_daily_peaks(spark, paths.peaks).collect()],
+                     con.sql(STREAM_DAILY_PEAK_SQL).fetchall())
 
 
 def test_replayed_batch_is_not_counted_twice(spark, odd_root, fresh_dir):
@@ -73,6 +76,8 @@ def test_replayed_batch_is_not_counted_twice(spark, odd_root, fresh_dir):
     apply_batch(spark, second, 1, paths)
     after = sorted(tuple(r) for r in hourly_demand(change_log(spark, paths)).collect())
     assert before == after
+    assert_same_rows([tuple(r) for r in read_daily_peaks(spark, paths.peaks).collect()],
+                     duck(odd_root).sql(STREAM_DAILY_PEAK_SQL).fetchall())
     assert_same_rows([tuple(r) for r in current_table(spark, paths).collect()],
                      duck(odd_root).sql(STREAM_INGEST_READINGS_SQL).fetchall())
 
@@ -81,7 +86,7 @@ def test_batch_that_stopped_after_its_change_log_is_finished_on_replay(spark, od
     from demandlake.functions.labels import no_nan
     from demandlake.operators.versions import latest_versions
     from demandlake.sources.schemas import MEASURES
-    from demandlake.streaming.feed import READING_COLUMNS, batch_changes
+    from demandlake.streaming.feed import READING_COLUMNS, batch_changes, write_changes
 
     paths = FeedPaths.under(fresh_dir)
     rows = spark.read.parquet(os.path.join(odd_root, "readings.parquet"))
@@ -90,9 +95,7 @@ def test_batch_that_stopped_after_its_change_log_is_finished_on_replay(spark, od
     second = rows.where(F.col("received_at") >= cut)
     # Stop after the change log of batch 1 is written and before its upsert.
     batch = latest_versions(second).withColumns({m: no_nan(m) for m in MEASURES}).select(*READING_COLUMNS)
-    changes = batch_changes(spark, batch, paths.current).withColumn("batch_id", F.lit(1))
-    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(paths.changes))
+    write_changes(batch_changes(spark, batch, paths.current), 1, paths.changes)
     apply_batch(spark, second, 1, paths)
     con = duck(odd_root)
     assert_same_rows([tuple(r) for r in hourly_demand(change_log(spark, paths)).collect()],
