@@ -7,7 +7,9 @@ its demand, superseding it contributes -1 and minus its demand. Because the
 sums are linear and the demand sum is kept as an exact decimal, the result is
 the same for any cut of the stream into batches, and a correction removes the
 earlier version's contribution exactly. A key whose count returns to zero has
-no rows and is left out.
+no rows and is left out. The stream keeps both as tables folded per batch
+(:mod:`streaming.sums`); :func:`hourly_demand` and :func:`weekly_demand` give
+the same result from a whole change log in one pass.
 
 The daily peak is not linear (a correction can lower the peak reading); it is
 kept in its own table, updated per micro-batch for the days the batch touched
@@ -24,7 +26,8 @@ from demandlake.functions.timestamps import parse_hour, week_end
 from demandlake.operators.ranking import arg_best
 from demandlake.plans.base import VALID_ROWS_SQL
 from demandlake.session import run_scoped_path
-from demandlake.streaming.feed import DEMAND_SUM_TYPE, FeedPaths, change_log, ingest_feed
+from demandlake.streaming.feed import FeedPaths, ingest_feed
+from demandlake.streaming.sums import DEMAND_SUM_TYPE, read_means
 from demandlake.streaming.peaks import read_daily_peaks
 
 
@@ -64,12 +67,14 @@ def _paths(spark: SparkSession, root: str, base: str | None) -> FeedPaths:
 
 def stream_city_hourly_demand(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Mean demand per city and hour over the latest version of each streamed reading."""
-    return hourly_demand(change_log(spark, _paths(spark, root, base)))
+    return read_means(spark, _paths(spark, root, base).hourly, ["city_id", "ts"],
+                      "city_id bigint, ts timestamp_ntz, n bigint, avg_demand double", "n", "avg_demand")
 
 
 def stream_city_weekly_demand(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Weekly (Monday to Sunday) mean demand per city over the latest version of each streamed reading."""
-    return weekly_demand(change_log(spark, _paths(spark, root, base)))
+    return read_means(spark, _paths(spark, root, base).weekly, ["city_id", "week_end"],
+                      "city_id bigint, week_end date, n bigint, demand double", "n", "demand")
 
 
 def stream_daily_peak(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -13,8 +13,9 @@ streaming query reads it with the declared schema and, per micro-batch
    as one partition of the change log, keyed by batch id (and by month);
 4. upserts the new versions into the current table (see
    :mod:`operators.upsert`);
-5. updates the daily peak table for the days the batch touched (see
-   :mod:`streaming.peaks`).
+5. updates the kept aggregates for the months the batch touched: daily
+   peaks (:mod:`streaming.peaks`) and hourly and weekly demand per city
+   (:mod:`streaming.sums`).
 
 Progress is recorded durably in the checkpoint folder. A micro-batch that is
 replayed after a stop finds its change-log partition already written and
@@ -23,8 +24,7 @@ that never wrote its changes recomputes them from the unchanged current
 table, so nothing is lost. Late rows are never dropped: a correction that
 arrives weeks later simply advances its id's version.
 
-Aggregates kept from the stream (:mod:`streaming.aggregates`) read the change
-log. Sums of signed contributions are linear, so an aggregate is the sum of
+Sums of signed contributions are linear, so a kept aggregate is the sum of
 its per-batch deltas whatever the batch boundaries, and a correction removes
 the earlier version's contribution exactly.
 """
@@ -37,19 +37,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.functions.labels import no_nan
-from demandlake.functions.timestamps import parse_hour
+from demandlake.functions.timestamps import parse_hour, week_end
 from demandlake.operators.upsert import BLOCK_COLUMN, DEFAULT_BLOCK_SIZE, read_blocks, read_table_rows, upsert
 from demandlake.operators.versions import latest_versions
 from demandlake.session import run_scoped_path
 from demandlake.sources.schemas import MEASURES, READINGS_SCHEMA
 from demandlake.streaming.peaks import update_daily_peaks
+from demandlake.streaming.sums import update_sums
 
 READING_COLUMNS = READINGS_SCHEMA.fieldNames()
 
-# Exact decimal for signed demand sums, so that adding and later removing a
-# contribution cancels without rounding residue.
-DEMAND_SUM_TYPE = "decimal(38,12)"
-
 CHANGE_COLUMNS = ["sign", "id", "station_id", "city_id", "ts", "demand", "received_at"]
 
 
@@ -61,11 +58,22 @@ class FeedPaths:
     changes: str
     checkpoint: str
     peaks: str
+    hourly: str
+    weekly: str
 
     @staticmethod
     def under(base: str) -> FeedPaths:
         base = base.rstrip("/")
-        return FeedPaths(f"{base}/current", f"{base}/changes", f"{base}/checkpoint", f"{base}/daily_peaks")
+        return FeedPaths(f"{base}/current", f"{base}/changes", f"{base}/checkpoint", f"{base}/daily_peaks",
+                         f"{base}/city_hourly", f"{base}/city_weekly")
+
+
+def hourly_keys() -> dict:
+    return {"city_id": F.col("city_id"), "ts": F.col("ts")}
+
+
+def weekly_keys() -> dict:
+    return {"city_id": F.col("city_id"), "week_end": week_end("ts")}
 
 
 def readings_stream(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -127,6 +135,8 @@ def apply_batch(spark: SparkSession, rows: DataFrame, batch_id: int, paths: Feed
         log = read_blocks(spark, paths.changes)
         if log is not None:
             update_daily_peaks(spark, log, batch_id, paths.peaks)
+            update_sums(spark, log, batch_id, paths.hourly, hourly_keys(), F.trunc(F.to_date("ts"), "month"))
+            update_sums(spark, log, batch_id, paths.weekly, weekly_keys(), F.trunc("week_end", "month"))
     finally:
         batch.unpersist()
 

@@ -21,6 +21,7 @@ from demandlake.streaming.aggregates import (
     STREAM_CITY_HOURLY_DEMAND_SQL, STREAM_CITY_WEEKLY_DEMAND_SQL, STREAM_DAILY_PEAK_SQL,
 )
 from demandlake.streaming.peaks import read_daily_peaks
+from demandlake.streaming.sums import read_means
 from tests.oracle import assert_same_rows, duck
 
 
@@ -63,6 +64,20 @@ def test_stream_with_stop_and_restart_equals_batch(spark, odd_root, fresh_dir):
                      con.sql(STREAM_DAILY_PEAK_SQL).fetchall())
     assert_same_rows([tuple(r) for r in read_daily_peaks(spark, paths.peaks).collect()],
                      con.sql(STREAM_DAILY_PEAK_SQL).fetchall())
+    assert_same_rows(_kept_hourly(spark, paths), con.sql(STREAM_CITY_HOURLY_DEMAND_SQL).fetchall())
+    assert_same_rows(_kept_weekly(spark, paths), con.sql(STREAM_CITY_WEEKLY_DEMAND_SQL).fetchall())
+
+
+def _kept_hourly(spark, paths):
+    rows = read_means(spark, paths.hourly, ["city_id", "ts"], "city_id bigint, ts timestamp_ntz, n bigint, a double",
+                      "n", "avg_demand")
+    return [tuple(r) for r in rows.collect()]
+
+
+def _kept_weekly(spark, paths):
+    rows = read_means(spark, paths.weekly, ["city_id", "week_end"], "city_id bigint, week_end date, n bigint, d double",
+                      "n", "demand")
+    return [tuple(r) for r in rows.collect()]
 
 
 def test_replayed_batch_is_not_counted_twice(spark, odd_root, fresh_dir):
@@ -73,9 +88,12 @@ def test_replayed_batch_is_not_counted_twice(spark, odd_root, fresh_dir):
     apply_batch(spark, first, 0, paths)
     apply_batch(spark, second, 1, paths)
     before = sorted(tuple(r) for r in hourly_demand(change_log(spark, paths)).collect())
+    kept_before = sorted(_kept_hourly(spark, paths))
     apply_batch(spark, second, 1, paths)
     after = sorted(tuple(r) for r in hourly_demand(change_log(spark, paths)).collect())
     assert before == after
+    assert sorted(_kept_hourly(spark, paths)) == kept_before
+    assert_same_rows(_kept_hourly(spark, paths), duck(odd_root).sql(STREAM_CITY_HOURLY_DEMAND_SQL).fetchall())
     assert_same_rows([tuple(r) for r in read_daily_peaks(spark, paths.peaks).collect()],
                      duck(odd_root).sql(STREAM_DAILY_PEAK_SQL).fetchall())
     assert_same_rows([tuple(r) for r in current_table(spark, paths).collect()],
@@ -100,5 +118,6 @@ def test_batch_that_stopped_after_its_change_log_is_finished_on_replay(spark, od
     con = duck(odd_root)
     assert_same_rows([tuple(r) for r in hourly_demand(change_log(spark, paths)).collect()],
                      con.sql(STREAM_CITY_HOURLY_DEMAND_SQL).fetchall())
+    assert_same_rows(_kept_weekly(spark, paths), con.sql(STREAM_CITY_WEEKLY_DEMAND_SQL).fetchall())
     assert_same_rows([tuple(r) for r in current_table(spark, paths).collect()],
                      con.sql(STREAM_INGEST_READINGS_SQL).fetchall())
