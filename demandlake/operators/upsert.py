@@ -52,7 +52,10 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order:
         touched = tagged.select(BLOCK_COLUMN).distinct()
         old = existing.join(touched, BLOCK_COLUMN, "left_semi").select(*tagged.columns)
         tagged = tagged.unionByName(old)
-    merged = pick_first(tagged, [key], list(order))
+    # Rows are grouped by block before the write, so each block is written by
+    # one task as one file set, instead of one file per task and block. A block
+    # holds at most block_size ids after the version pick, so no group is hot.
+    merged = pick_first(tagged, [key], list(order)).repartition(BLOCK_COLUMN)
     if existing is not None:
         # The touched blocks are read and then replaced: materialize first.
         merged = cut_lineage(merged)

@@ -117,7 +117,9 @@ def batch_changes(spark: SparkSession, batch: DataFrame, current: str,
 def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
     """Write one batch's signed contributions as its partition of the change log (by batch and month)."""
     out = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    out = out.withColumn("month", F.trunc(F.to_date("ts"), "month")).repartition("month")
+    # No repartition by month: a batch touches few months, and the current month
+    # holds most of a batch's rows, so each task writes its own file per month.
+    out = out.withColumn("month", F.trunc(F.to_date("ts"), "month"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "month").parquet(path))
 
