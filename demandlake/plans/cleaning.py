@@ -76,15 +76,18 @@ def features_of(clean_df: DataFrame) -> DataFrame:
     """Ten model features per clean reading, demand, and the above-mean demand label.
 
     The features are materialized in the shared checkpoint folder first, so
-    the mean (a scalar subquery) and the labels read them instead of cleaning
-    the readings twice; no row leaves Spark.
+    the mean and the labels read them instead of cleaning the readings twice.
+    The mean is one number, fetched once and used as a literal: every later
+    pass over the result (model training makes many) reads the materialized
+    rows without repeating the aggregate.
     """
     base = cut_lineage(clean_df.select(
         "id", *CATEGORICALS, *MEASURES, hour_of_day("ts").alias("hour"),
         weekday_from_monday("ts").alias("dayofweek"), "demand",
     ))
-    mean = base.agg(F.avg("demand")).scalar()
-    return base.withColumn("demand_label", F.when(F.col("demand") > mean, F.lit(1)).otherwise(F.lit(2)))
+    mean = base.agg(F.avg("demand")).first()[0]
+    above = F.col("demand") > F.lit(mean) if mean is not None else F.lit(False)
+    return base.withColumn("demand_label", F.when(above, F.lit(1)).otherwise(F.lit(2)))
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
