@@ -242,3 +242,42 @@ spine AS (SELECT b.city_id, CAST(s.w AS DATE) AS w
 SELECT spine.city_id, spine.w AS week_end, coalesce(g.n, 0) AS n, g.demand
 FROM spine LEFT JOIN g ON spine.city_id = g.city_id AND spine.w = g.w
 """
+
+
+# --------------------------------------------------------- anomalies
+
+ANOMALY_Z = 3.0
+
+
+def demand_anomalies_of(clean_df: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
+    """Readings whose demand departs from their station's weekday-and-hour profile by more than ``z`` deviations.
+
+    The profile (mean and population deviation per station, weekday and hour)
+    is one partial aggregation; it is joined back on its key, where adaptive
+    execution splits a key that holds a large share of the rows.
+    """
+    keyed = clean_df.select("id", "station_id", "ts", "demand", F.dayofweek("ts").alias("_dow"),
+                            hour_of_day("ts").alias("_hour"))
+    profile = keyed.groupBy("station_id", "_dow", "_hour").agg(
+        F.count(F.lit(1)).alias("n_profile"), F.avg("demand").alias("profile_mean"),
+        F.stddev_pop("demand").alias("profile_sd"))
+    scored = keyed.join(profile, ["station_id", "_dow", "_hour"])
+    score = (F.col("demand") - F.col("profile_mean")) / F.col("profile_sd")
+    scored = scored.where(F.col("profile_sd") > 0).withColumn("z", score)
+    return scored.where(F.abs(F.col("z")) > F.lit(z)).select(
+        "id", "station_id", "ts", "demand", "n_profile", "profile_mean", "profile_sd", "z")
+
+
+def station_demand_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Clean readings more than three deviations from their station's weekday-and-hour mean demand."""
+    return demand_anomalies_of(clean_rows(spark, root))
+
+STATION_DEMAND_ANOMALIES_SQL = _CLEAN_CTE + """,
+k AS (SELECT id, station_id, ts, demand, isodow(ts) AS dow, hour(ts) AS hr FROM clean),
+p AS (SELECT station_id, dow, hr, count(*) AS n_profile, avg(demand) AS profile_mean,
+             stddev_pop(demand) AS profile_sd FROM k GROUP BY 1, 2, 3)
+SELECT id, station_id, ts, demand, n_profile, profile_mean, profile_sd,
+       (demand - profile_mean) / profile_sd AS z
+FROM k JOIN p USING (station_id, dow, hr)
+WHERE profile_sd > 0 AND abs((demand - profile_mean) / profile_sd) > 3.0
+"""

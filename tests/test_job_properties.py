@@ -163,3 +163,20 @@ def test_reports_from_the_current_table_equal_reports_from_the_feed(spark, odd_r
     from_current = reports.calendar_extremes_of(report_rows_from_current(current, 2017))
     assert_same_rows([tuple(r) for r in from_current.collect()],
                      [tuple(r) for r in reports.calendar_extremes(spark, odd_root).collect()])
+
+
+def test_anomalies_match_a_brute_force_profile(spark, small_root):
+    from demandlake.plans.cleaning import station_demand_anomalies
+
+    rows = clean_rows(spark, small_root).select("id", "station_id", "ts", "demand").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.station_id, r.ts.isoweekday(), r.ts.hour)].append(r)
+    expected = set()
+    for members in groups.values():
+        d = np.array([m.demand for m in members])
+        sd = d.std()
+        if sd > 0:
+            expected |= {m.id for m in members if abs((m.demand - d.mean()) / sd) > 3.0}
+    got = {r.id for r in station_demand_anomalies(spark, small_root).collect()}
+    assert got == expected
