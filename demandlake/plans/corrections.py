@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from demandlake.functions.labels import no_nan
 from demandlake.functions.timestamps import parse_hour
 from demandlake.operators.upsert import read_blocks, read_table_rows, upsert
+from demandlake.plans.base import current_readings
 from demandlake.session import run_scoped_path
 from demandlake.sources.schemas import CATEGORICALS, MEASURES
 from demandlake.sources.tables import read_table
@@ -123,6 +124,28 @@ def upsert_corrections(spark: SparkSession, root: str, target: str | None = None
     return merge_uploads(spark, readings, lines, target, ledger).select(*CURATED_COLUMNS)
 
 
+def correction_impact_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: valid rows, how many revise a delivered reading and how many are new, and the demand shift.
+
+    Revisions are compared with the current feed version of their reading;
+    ``mean_abs_demand_change`` averages the absolute demand difference over
+    them. Both sides are joined on the reading id after the feed is reduced
+    to one version per id.
+    """
+    parsed = parsed_uploads(read_table(spark, root, "upload_lines"))
+    feed = current_readings(read_table(spark, root, "readings"), ["demand"]).select(
+        "id", F.col("demand").alias("feed_demand"))
+    joined = parsed.join(feed, "id", "left")
+    revised = F.col("feed_demand").isNotNull()
+    return joined.groupBy("upload_id").agg(
+        F.first("uploaded_at").alias("uploaded_at"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(revised).alias("n_revisions"),
+        F.count_if(~revised).alias("n_new"),
+        F.avg(F.when(revised, F.abs(F.col("demand") - F.col("feed_demand")))).alias("mean_abs_demand_change"),
+    )
+
+
 # ---------------------------------------------------- reference SQL (DuckDB)
 # `upload_lines` and `readings` are views of the tables. The line split here
 # unwraps quoted fields first and then splits on every comma.
@@ -206,3 +229,13 @@ FROM cand
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY version_at DESC, prio DESC, upload_id DESC NULLS LAST,
                                                 line_no DESC NULLS LAST) = 1
 """
+
+CORRECTION_IMPACT_REPORT_SQL = "WITH " + JUDGED_UPLOAD_LINES_SQL + """,
+feed AS (SELECT id, demand AS feed_demand FROM readings
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1),
+v AS (SELECT j.*, feed.feed_demand FROM j LEFT JOIN feed USING (id) WHERE j.reason IS NULL)
+SELECT upload_id, any_value(uploaded_at) AS uploaded_at, count(*) AS n_rows,
+       count_if(feed_demand IS NOT NULL) AS n_revisions, count_if(feed_demand IS NULL) AS n_new,
+       avg(CASE WHEN feed_demand IS NOT NULL THEN abs(demand - feed_demand) END) AS mean_abs_demand_change
+FROM v GROUP BY upload_id
+"""
