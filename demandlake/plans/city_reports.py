@@ -94,6 +94,26 @@ def busiest_stations(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, k
     )
 
 
+def city_weather_sensitivity(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per city and weather label: mean demand with a 95% normal interval, and its gap to the city mean.
+
+    One partial aggregation per (city, label); the city totals are windows
+    over that small grouped table.
+    """
+    rows = load_report_rows(spark, root, year, ["city_id", "weather", "demand"])
+    groups = rows.where(F.col("weather").isNotNull()).groupBy(
+        "city_id", weather_label("weather").alias("weather")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("demand").alias("_s"), F.avg("demand").alias("avg_demand"),
+          F.stddev_samp("demand").alias("_sd"))
+    city = Window.partitionBy("city_id")
+    half = F.lit(1.96) * F.col("_sd") / F.sqrt(F.col("n"))
+    return groups.select(
+        "city_id", "weather", "n", "avg_demand",
+        (F.col("avg_demand") - half).alias("ci_low"), (F.col("avg_demand") + half).alias("ci_high"),
+        (F.col("avg_demand") - F.sum("_s").over(city) / F.sum("n").over(city)).alias("vs_city_mean"),
+    )
+
+
 # ---------------------------------------------------- reference SQL (DuckDB)
 
 CITY_CALENDAR_EXTREMES_SQL = "WITH " + report_rows_sql() + """,
@@ -142,3 +162,13 @@ SELECT r.city_id, r.rank, r.station_id, trim(st.name) AS name, r.n, r.avg_demand
 FROM r LEFT JOIN stations st ON r.station_id = st.station_id
 WHERE r.rank <= 5
 """
+
+CITY_WEATHER_SENSITIVITY_SQL = "WITH " + report_rows_sql() + """,
+g AS (SELECT city_id, lower(trim(weather)) AS weather, count(*) AS n, sum(demand) AS s, avg(demand) AS avg_demand,
+             stddev_samp(demand) AS sd
+      FROM rep WHERE weather IS NOT NULL GROUP BY 1, 2)
+SELECT city_id, weather, n, avg_demand, avg_demand - 1.96 * sd / sqrt(n) AS ci_low,
+       avg_demand + 1.96 * sd / sqrt(n) AS ci_high,
+       avg_demand - sum(s) OVER (PARTITION BY city_id) / sum(n) OVER (PARTITION BY city_id) AS vs_city_mean
+FROM g
+"""
