@@ -53,11 +53,16 @@ def update_daily_peaks(spark: SparkSession, changes: DataFrame, batch_id: int, p
     """Fold the changes of ``batch_id`` into the peak table at ``peaks_path``."""
     batch = changes.where((F.col("batch_id") == F.lit(batch_id)) & F.col("ts").isNotNull())
     batch = batch.withColumn("day", F.to_date("ts"))
+    stored = read_blocks(spark, peaks_path)
+    if stored is None:
+        # No table yet: build it from every live row of the log (the first batch's rows, normally).
+        first = best_per_day(live_rows(changes.where(F.col("ts").isNotNull()))).select(*PEAK_COLUMNS)
+        (first.withColumn("month", month_of()).repartition("month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(peaks_path))
+        return
+    peaks = stored
     affected = batch.select(*KEY).distinct()
     months = affected.select(month_of().alias("month")).distinct()
-    peaks = read_blocks(spark, peaks_path)
-    if peaks is None:
-        peaks = spark.createDataFrame([], PEAK_SCHEMA)
     old = peaks.join(affected, KEY, "left_semi")
     removed = batch.where(F.col("sign") < 0).select(*KEY, "id")
     dirty = old.join(removed, [*KEY, "id"], "left_semi").select(*KEY).distinct()
