@@ -122,6 +122,8 @@ def ward_assignments(summary: DataFrame, ks: Sequence[int], keys: Sequence[str]
 
 def kmeans_assignments(summary: DataFrame, k: int, seed: int = 42, max_iter: int = 100) -> DataFrame:
     """(value, cluster) of every distinct value by weighted k-means; clusters numbered by ascending centre."""
+    if summary.isEmpty():
+        return summary.select("value", "weight", F.lit(None).cast("int").alias("cluster")).limit(0)
     vec = VectorAssembler(inputCols=["value"], outputCol="features").transform(summary)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, weightCol="weight", featuresCol="features",
                    predictionCol="_c").fit(vec)
