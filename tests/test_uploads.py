@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -79,3 +80,56 @@ def test_upsert_keeps_the_latest_version_and_is_idempotent(spark, fresh_dir):
     third = merge_uploads(spark, _readings(spark), later, target, ledger)
     assert {r.id: (r.demand, r.source) for r in third.collect()} == once
     assert third.where(F.col("id") == 11).first().version_at == T0 + dt.timedelta(days=1)
+
+
+def test_random_lines_agree_with_an_independent_parse(spark, fresh_dir):
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from demandlake.plans.corrections import INGEST_UPLOAD_FILES_SQL, UPLOAD_QUARANTINE_SQL
+    from tests.oracle import assert_same_rows, duck
+
+    # Made-up field values, good and bad, for random correction lines.
+    pools = {
+        "id": ["101", " 102", "103 ", "x104", "", "1.5", "-7"],
+        "station_id": ["5", "6", "", "s7"],
+        "city_id": ["201", "202", "2o3"],
+        "timestamp": ["2017-03-01 10:00:00", " 2017-03-02 11:00:00 ", "2017-03-01", "2017-02-30 10:00:00",
+                      "2017-03-01T10:00:00", ""],
+        "season": ["spring", '"summer"', " autumn ", ""],
+        "holiday": ["No", "Yes", '"No"'],
+        "workingday": ["Yes", "No", ""],
+        "weather": ["Clear", '"Light rain"', " Mist ", "", '"Cloudy"'],
+        "temp": ["5.0", "", "-3", "warm", "1e1", ".5"],
+        "temp_feel": ["4.0", "", "n/a"],
+        "humidity": ["50", "", "70.5"],
+        "windspeed": ["3.2", "", "-0.0"],
+        "demand": ["1.25", "0", "-1", "n/a", "", "2.", '"3.5"'],
+    }
+    rng = np.random.default_rng(7)
+    lines = []
+    for n in range(2, 400):
+        fields = [str(rng.choice(v)) for v in pools.values()]
+        extra = rng.integers(0, 10)
+        if extra == 0:
+            fields = fields[:-1]
+        elif extra == 1:
+            fields = fields + ["note"]
+        text = ",".join(fields) + ("\r" if rng.integers(0, 2) else "")
+        lines.append((n, "" if rng.integers(0, 40) == 0 else text))
+    table = pa.table({
+        "upload_id": pa.array([1] * (len(lines) + 1), pa.int64()),
+        "file_name": ["made-up.csv"] * (len(lines) + 1),
+        "line_no": pa.array([1] + [n for n, _ in lines], pa.int32()),
+        "line": ["id,station_id,..."] + [t for _, t in lines],
+        "uploaded_at": pa.array([T0] * (len(lines) + 1), pa.timestamp("us")),
+    })
+    root = os.path.join(fresh_dir, "uploads")
+    os.makedirs(root)
+    pq.write_table(table, os.path.join(root, "upload_lines.parquet"))
+    lines_df = spark.read.parquet(os.path.join(root, "upload_lines.parquet"))
+    con = duck(root)
+    assert_same_rows([tuple(r) for r in parsed_uploads(lines_df).collect()], con.sql(INGEST_UPLOAD_FILES_SQL).fetchall())
+    assert_same_rows([tuple(r) for r in quarantined_uploads(lines_df).collect()],
+                     con.sql(UPLOAD_QUARANTINE_SQL).fetchall())
