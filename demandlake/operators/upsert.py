@@ -6,8 +6,9 @@ readings lands in few blocks, and corrections touch only the blocks of the
 ids they revise. An upsert:
 
 1. tags the incoming rows with their block;
-2. reads only the touched blocks of the target (a semi join on the partition
-   column, which dynamic partition pruning turns into a pruned scan);
+2. reads only the touched blocks of the target: the block numbers (one per
+   ``block_size`` ids, so a short list) are fetched and filter the partition
+   column, which prunes the scan when it is planned;
 3. keeps, per key, the row that sorts first under the version order;
 4. materializes the result in the shared checkpoint folder (the blocks are
    about to be replaced) and overwrites just those partitions.
@@ -40,17 +41,27 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def block_of(key: str, block_size: int = DEFAULT_BLOCK_SIZE) -> Column:
+    return F.floor(F.col(key) / F.lit(block_size)).cast("long")
+
+
+def touched_rows(existing: DataFrame, incoming: DataFrame, key: str, block_size: int = DEFAULT_BLOCK_SIZE
+                 ) -> DataFrame:
+    """The rows of ``existing`` in the blocks that ``incoming`` touches, read with a pruned scan."""
+    blocks = [r[0] for r in incoming.select(block_of(key, block_size).alias("b")).distinct().collect()]
+    return existing.where(F.col(BLOCK_COLUMN).isin(blocks))
+
+
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order: Sequence[Column],
            block_size: int = DEFAULT_BLOCK_SIZE) -> None:
     """Merge ``incoming`` into the table at ``path``: per ``key``, the first row under ``order`` wins.
 
     ``incoming`` must have the table's columns (without the block column).
     """
-    tagged = incoming.withColumn(BLOCK_COLUMN, F.floor(F.col(key) / F.lit(block_size)).cast("long"))
+    tagged = incoming.withColumn(BLOCK_COLUMN, block_of(key, block_size))
     existing = read_blocks(spark, path)
     if existing is not None:
-        touched = tagged.select(BLOCK_COLUMN).distinct()
-        old = existing.join(touched, BLOCK_COLUMN, "left_semi").select(*tagged.columns)
+        old = touched_rows(existing, incoming, key, block_size).select(*tagged.columns)
         tagged = tagged.unionByName(old)
     # Rows are grouped by block before the write, so each block is written by
     # one task as one file set, instead of one file per task and block. A block

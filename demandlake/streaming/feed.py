@@ -7,7 +7,7 @@ streaming query reads it with the declared schema and, per micro-batch
 1. keeps the latest version of each id within the batch (exact replays
    collapse; NaN measures become NULL);
 2. looks up the current version of those ids in the *current* table (only the
-   id blocks the batch touches are read);
+   id blocks the batch touches are read, with a pruned scan);
 3. writes the batch's *changes* -- for every id whose version advanced, the
    old version with sign -1 (if there was one) and the new one with sign +1 --
    as one partition of the change log, keyed by batch id (and by month);
@@ -38,7 +38,9 @@ from pyspark.sql import functions as F
 
 from demandlake.functions.labels import no_nan
 from demandlake.functions.timestamps import parse_hour, week_end
-from demandlake.operators.upsert import BLOCK_COLUMN, DEFAULT_BLOCK_SIZE, read_blocks, read_table_rows, upsert
+from demandlake.operators.upsert import (
+    BLOCK_COLUMN, DEFAULT_BLOCK_SIZE, read_blocks, read_table_rows, touched_rows, upsert,
+)
 from demandlake.operators.versions import latest_versions
 from demandlake.session import run_scoped_path
 from demandlake.sources.schemas import MEASURES, READINGS_SCHEMA
@@ -102,8 +104,7 @@ def batch_changes(spark: SparkSession, batch: DataFrame, current: str,
     existing = read_blocks(spark, current)
     if existing is None:
         return contribution(batch, 1)
-    touched = batch.select(F.floor(F.col("id") / F.lit(block_size)).cast("long").alias(BLOCK_COLUMN)).distinct()
-    old = existing.join(touched, BLOCK_COLUMN, "left_semi").drop(BLOCK_COLUMN)
+    old = touched_rows(existing, batch, "id", block_size).drop(BLOCK_COLUMN)
     old = old.join(batch.select("id"), "id", "left_semi")
     pair = batch.alias("n").join(old.alias("o"), "id", "left")
     advanced = F.col("o.received_at").isNull() | (F.col("n.received_at") > F.col("o.received_at"))
