@@ -70,8 +70,10 @@ def update_daily_peaks(spark: SparkSession, changes: DataFrame, batch_id: int, p
     kept_old = old.join(dirty, KEY, "left_anti").select(*KEY, "ts", "station_id", "id",
                                                         F.col("max_demand").alias("demand"))
     clean_best = best_per_day(kept_old.unionByName(added.join(dirty, KEY, "left_anti")))
-    dirty_months = dirty.select(month_of().alias("month")).distinct()
-    history = changes.join(dirty_months, "month", "left_semi").where(F.col("ts").isNotNull())
+    # The few months holding a superseded peak filter the log's partition column,
+    # so only those months of the log are read.
+    dirty_months = [r[0] for r in dirty.select(month_of().alias("month")).distinct().collect()]
+    history = changes.where(F.col("month").isin(dirty_months) & F.col("ts").isNotNull())
     dirty_best = best_per_day(live_rows(history).join(dirty, KEY, "left_semi"))
     others = peaks.join(months, "month", "left_semi").join(affected, KEY, "left_anti").select(*PEAK_COLUMNS)
     rows = others.unionByName(clean_best.select(*PEAK_COLUMNS)).unionByName(dirty_best.select(*PEAK_COLUMNS))
