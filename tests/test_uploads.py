@@ -133,3 +133,17 @@ def test_random_lines_agree_with_an_independent_parse(spark, fresh_dir):
     assert_same_rows([tuple(r) for r in parsed_uploads(lines_df).collect()], con.sql(INGEST_UPLOAD_FILES_SQL).fetchall())
     assert_same_rows([tuple(r) for r in quarantined_uploads(lines_df).collect()],
                      con.sql(UPLOAD_QUARANTINE_SQL).fetchall())
+
+
+def test_a_stop_between_the_upsert_and_the_ledger_is_absorbed_on_rerun(spark, fresh_dir):
+    from demandlake.operators.upsert import read_table_rows, upsert
+    from demandlake.plans.corrections import feed_candidates, upload_candidates, version_order
+
+    target, ledger = f"{fresh_dir}/curated", f"{fresh_dir}/ledger"
+    lines = _lines(spark)
+    # The first run stops after upserting the uploads, before recording them in the ledger.
+    upsert(spark, target, feed_candidates(_readings(spark)), "id", version_order())
+    upsert(spark, target, upload_candidates(parsed_uploads(lines)), "id", version_order())
+    stopped = sorted(tuple(r) for r in read_table_rows(spark, target).collect())
+    rerun = merge_uploads(spark, _readings(spark), lines, target, ledger)
+    assert sorted(tuple(r) for r in rerun.collect()) == stopped

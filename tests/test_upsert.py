@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -37,3 +38,16 @@ def test_only_touched_blocks_are_rewritten(spark, fresh_dir):
     upsert(spark, path, change, "id", order, block_size=4)
     upsert(spark, path, spark.createDataFrame([(5, 1)], "id long, v int"), "id", order, block_size=4)
     assert {r.id: r.v for r in read_table_rows(spark, path).collect()} == got
+
+
+def test_touched_blocks_are_read_with_a_pruned_scan(spark, fresh_dir):
+    from demandlake.operators.upsert import read_blocks, touched_rows
+
+    path = os.path.join(fresh_dir, "t")
+    upsert(spark, path, spark.createDataFrame([(i, 1) for i in range(40)], "id long, v int"), "id",
+           [F.col("v").desc()], block_size=4)
+    incoming = spark.createDataFrame([(5, 2), (33, 2)], "id long, v int")
+    rows = touched_rows(read_blocks(spark, path), incoming, "id", block_size=4)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[.*{BLOCK_COLUMN}#\d+ IN \((1,8|8,1)\)", plan), plan
+    assert sorted(r.id for r in rows.collect()) == [4, 5, 6, 7, 32, 33, 34, 35]
