@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import contamination
+from demandlake.llm import contamination, substrings
 
 
 def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
@@ -27,3 +27,9 @@ def benchmark_contamination(spark: SparkSession, data_root: str) -> DataFrame:
         (n_hit > 0).alias("contaminated"),
         "spans",
     )
+
+
+def repeated_passages(spark: SparkSession, data_root: str) -> DataFrame:
+    """Per document, the words inside windows of 35 words that occur more than once, and a digest of the rest."""
+    report = substrings.repetition_report(_table(spark, data_root, "documents"), length=35)
+    return report.withColumnRenamed("id", "doc_id")
