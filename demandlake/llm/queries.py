@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import contamination, substrings
+from demandlake.llm import contamination, neardup, substrings
 
 
 def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
@@ -33,3 +33,12 @@ def repeated_passages(spark: SparkSession, data_root: str) -> DataFrame:
     """Per document, the words inside windows of 35 words that occur more than once, and a digest of the rest."""
     report = substrings.repetition_report(_table(spark, data_root, "documents"), length=35)
     return report.withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_groups(spark: SparkSession, data_root: str) -> DataFrame:
+    """Per document, the smallest id among the near duplicates it is linked to, and whether it is the one to keep."""
+    found = neardup.near_duplicates(_table(spark, data_root, "documents"), shingle=3, percent=85)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )

@@ -1,11 +1,14 @@
 """Exact removal of word passages that occur more than once in a corpus.
 
-Repeated windows are found level by level. At the first level every short window is
-exchanged by its hash, and only those found more than once stay. A window of up to twice
-that length can repeat only if the two windows at its ends do, so the next level hashes
-pairs of survivors, until the wanted length is reached; nothing that stays unique is ever
-extended. The exchange moves packed arrays: within a slice of documents each hash is sent
-once, so a passage shared by a third of the corpus never gathers in one task.
+Repeated windows are found level by level. The first level looks at windows of about half
+the wanted length (or less, for long passages); those found more than once are extended to
+windows of up to twice that length, until the wanted length is reached. Nothing that stays
+unique is extended. A level need not test every short window: it takes the one with the
+smallest hash of all that lie in one long window. Copies of the long window share that
+choice, so a repeated passage always keeps a repeated short window.
+
+The exchange moves packed arrays. Within a slice of documents each hash is sent once, so a
+passage shared by a third of the corpus never gathers in one task.
 
 Windows never reach across documents. Null texts have no words; rows repeated in full count
 as further copies, so all of them lose the shared passages; an empty table gives no rows.
@@ -21,14 +24,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from demandlake.llm.words import (
-    covered, expand, find_words, mix, slices, window_hashes, window_starts, without_words,
+    Words, covered, expand, find_words, slices, window_hashes, window_starts, without_words,
 )
 
 #: Packed windows: texts (64-bit row keys) with the number of windows of each, then first words and hashes.
 _PACKED = "part int, known boolean, texts binary, sizes binary, starts binary, hashes binary"
-_HASH_BYTES = 6  # with the part number, enough to tell windows apart; collisions die at the next level
 
 Windows = tuple[np.ndarray, np.ndarray, np.ndarray]  # text key, first word, hash
 
@@ -38,7 +41,7 @@ def lengths_up_to(length: int, seed: int = 16) -> list[int]:
     levels = [length]
     while levels[0] > 2 * seed:
         levels.insert(0, -(-levels[0] // 2))
-    return [-(-length // 2), length] if levels == [length] and length > 1 else levels
+    return levels
 
 
 def _pack(windows: Windows, part: np.ndarray, known: bool) -> list[tuple]:
@@ -55,16 +58,14 @@ def _pack(windows: Windows, part: np.ndarray, known: bool) -> list[tuple]:
             int(part[chosen[0]]), known, own[heads].tobytes(),
             np.diff(heads, append=len(own)).astype(np.uint32).tobytes(),
             starts[chosen].astype(np.uint32).tobytes(),
-            hashes[chosen].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes(),
+            hashes[chosen].tobytes(),
         ))
     return rows
 
 
 def _unpack(row: dict) -> Windows:
     texts = np.repeat(np.frombuffer(row["texts"], np.int64), np.frombuffer(row["sizes"], np.uint32))
-    hashes = np.zeros((len(row["hashes"]) // _HASH_BYTES, 8), np.uint8)
-    hashes[:, :_HASH_BYTES] = np.frombuffer(row["hashes"], np.uint8).reshape(-1, _HASH_BYTES)
-    return texts, np.frombuffer(row["starts"], np.uint32).astype(np.int64), hashes.view("<u8").reshape(-1)
+    return texts, np.frombuffer(row["starts"], np.uint32).astype(np.int64), np.frombuffer(row["hashes"], np.uint64)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -97,13 +98,43 @@ def _to_hash_parts(windows: Windows, parts: int) -> pa.RecordBatch:
     return _batch(rows)
 
 
-def _first_level(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def chosen_windows(hashes: np.ndarray, long: np.ndarray, width: int) -> np.ndarray:
+    """Positions of the short windows with the smallest hash within any of the long windows.
+
+    ``long`` marks the starts of the long windows; each holds ``width`` short ones.
+    """
+    if len(hashes) < width:
+        return np.zeros(0, np.int64)
+    least = np.where(long[: len(hashes) - width + 1], _sliding(hashes, width, np.minimum), 0)
+    around = np.concatenate((np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)))
+    return np.flatnonzero((_sliding(around, width, np.maximum) == hashes) & (hashes > 0))
+
+
+def _ask(batches: Iterator[pa.RecordBatch], before: int, level: int, length: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Send the chosen windows of ``level`` words out of all long windows that hold a survivor of ``before`` words."""
     for batch in slices(batches, "text"):
         words = find_words(batch.column("text"))
-        at = window_starts(words, length)
+        long = np.zeros(len(words.hash), bool)
+        long[window_starts(words, length)] = True
+        if before:
+            reach = length - before
+            at = _repeats(batch, words)
+            low = np.maximum(at - reach, words.first[:-1][words.owner()[at]])
+            long &= covered(low, at + 1 - low, len(long))
+        at = chosen_windows(window_hashes(words.hash, level), long, length - level + 1)
         owner = words.owner()[at]
         keys = batch.column("key").to_numpy()
-        yield _to_hash_parts((keys[owner], at - words.first[owner], window_hashes(words.hash, length)[at]), parts)
+        yield _to_hash_parts((keys[owner], at - words.first[owner], window_hashes(words.hash, level)[at]), parts)
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -130,29 +161,14 @@ def _by_text(windows: Windows, parts: int) -> pa.RecordBatch:
     return _batch(_pack(windows, (windows[0].astype(np.uint64) % np.uint64(parts)).astype(np.int32), True))
 
 
-def _of_texts(batches: Iterator[pa.RecordBatch]) -> Windows:
-    """All surviving windows of one text part, in text order, each place once."""
-    texts, starts, hashes = _concatenate([_unpack(row) for batch in batches for row in batch.to_pylist()])
+def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All surviving windows of one text part, each place once."""
+    texts, starts, _ = _concatenate([_unpack(row) for batch in batches for row in batch.to_pylist()])
     order = np.lexsort((starts, texts))
-    texts, starts, hashes = texts[order], starts[order], hashes[order]
+    texts, starts = texts[order], starts[order]
     new = np.ones(len(texts), bool)
     new[1:] = (texts[1:] != texts[:-1]) | (starts[1:] != starts[:-1])
-    return texts[new], starts[new], hashes[new]
-
-
-def _next_level(batches: Iterator[pa.RecordBatch], step: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Join every survivor with the one ``step`` words later in the same text."""
-    texts, starts, hashes = _of_texts(batches)
-    number = np.cumsum(np.concatenate(([0], texts[1:] != texts[:-1])))[: len(texts)]
-    place = (number << 40) + starts
-    later = np.minimum(np.searchsorted(place, place + step), max(len(place) - 1, 0))
-    pair = place[later] == place + step
-    longer = mix(hashes[pair] * np.uint64(31) + mix(hashes[later[pair]]))
-    yield _to_hash_parts((texts[pair], starts[pair], longer), parts)
-
-
-def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts, starts, _ = _of_texts(batches)
+    texts, starts = texts[new], starts[new]
     edges = np.flatnonzero(np.concatenate(([True], texts[1:] != texts[:-1], [True]))) if len(texts) else np.zeros(1, int)
     offsets = pa.array(edges.astype(np.int32))
     yield pa.RecordBatch.from_arrays(
@@ -161,41 +177,40 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """``key`` and ``starts`` (first words) of the windows of ``length`` words found more than once.
+def _with_repeats(documents: DataFrame, id_column: str, text: str, length: int) -> DataFrame:
+    """``key``, ``text``, the ``others`` of the columns, and ``repeats``: the first words of repeated windows.
 
-    ``texts`` has a 64-bit ``key`` and a ``text``. The session's number of shuffle partitions is the
-    number of parts of each exchange; a part's windows must fit into a worker's memory.
+    The session's number of shuffle partitions is the number of parts of each exchange; a part's
+    windows must fit into a worker's memory. All levels read the same shuffled texts.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    levels = lengths_up_to(length)
-    windows = texts.mapInArrow(lambda batches: _first_level(batches, levels[0], parts), _PACKED)
-    for shorter, longer in zip([0, *levels], levels, strict=False):
-        if shorter:
-            windows = windows.mapInArrow(lambda batches, step=longer - shorter: _next_level(batches, step, parts), _PACKED)
-        windows = windows.repartitionById(parts, "part").mapInArrow(lambda batches: _repeated(batches, parts), _PACKED)
-        windows = windows.repartitionById(parts, "part")
-    return windows.mapInArrow(_starts, "key long, starts array<int>")
-
-
-def _with_starts(documents: DataFrame, id_column: str, text: str, length: int) -> DataFrame:
-    """The documents with the starts of their repeated windows, as ``_repeats``."""
-    keyed = documents.withColumn("_key", F.xxhash64(id_column, text))
-    found = repeated_windows(keyed.select(F.col("_key").alias("key"), F.col(text).alias("text")), length)
-    return keyed.join(found.select(F.col("key").alias("_key"), F.col("starts").alias("_repeats")), "_key", "left")
-
-
-def _marked(batch: pa.RecordBatch, text: str, length: int):
-    words = find_words(batch.column(text))
-    repeats = batch.column("_repeats")
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = F.struct(*[name for name in documents.columns if name != text]).alias("others")
+    keyed = documents.select(F.xxhash64(id_column, text).alias("key"), F.col(text).alias("text"), others)
+    known, before = keyed, 0
+    for level in lengths_up_to(length):
+        asked = known.mapInArrow(lambda batches, b=before, n=level: _ask(batches, b, n, length, parts), _PACKED)
+        found = asked.repartitionById(parts, "part").mapInArrow(lambda batches: _repeated(batches, parts), _PACKED)
+        starts = found.repartitionById(parts, "part").mapInArrow(_starts, "key long, repeats array<int>")
+        known, before = keyed.join(starts, "key", "left"), level
+    return known
+
+
+def _repeats(batch: pa.RecordBatch, words: Words) -> np.ndarray:
+    """Indexes of the words that begin the repeated windows of a batch."""
+    repeats = batch.column("repeats")
     sizes = repeats.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-    at = repeats.flatten().to_numpy().astype(np.int64) + np.repeat(words.first[:-1], sizes)
-    return words, covered(at, length, len(words.hash))
+    return repeats.flatten().to_numpy().astype(np.int64) + np.repeat(words.first[:-1], sizes)
+
+
+def _inside(batch: pa.RecordBatch, words: Words, length: int) -> np.ndarray:
+    """Mask of the words inside repeated windows."""
+    return covered(_repeats(batch, words), length, len(words.hash))
 
 
 def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        words, drop = _marked(batch, "text", length)
+        words = find_words(batch.column("text"))
+        drop = _inside(batch, words, length)
         removed = np.diff(np.concatenate(([0], np.cumsum(drop)))[words.first])
         content, spaced = words.data, np.flatnonzero(~drop)
         sizes = words.end[spaced] - words.start[spaced]
@@ -208,7 +223,7 @@ def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True)
         ]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(np.diff(words.first), pa.int64()), pa.array(removed, pa.int64()), pa.array(digests)],
+            [batch.column("others").field(0), pa.array(np.diff(words.first), pa.int64()), pa.array(removed, pa.int64()), pa.array(digests)],
             ["id", "n_words", "n_removed", "kept_sha256"],
         )
 
@@ -218,18 +233,19 @@ def repetition_report(documents: DataFrame, *, id_column: str = "doc_id", text:
     the digest of the other words joined by single spaces."""
     chosen = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     schema = f"id {chosen.schema['id'].dataType.simpleString()}, n_words long, n_removed long, kept_sha256 string"
-    marked = _with_starts(chosen, "id", "text", length).select("id", "text", "_repeats")
-    return marked.mapInArrow(lambda batches: _digests(batches, length), schema)
+    return _with_repeats(chosen, "id", "text", length).mapInArrow(lambda batches: _digests(batches, length), schema)
 
 
 def cut_repetitions(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", length: int = 35) -> DataFrame:
     """The documents, with all columns, after every repeated passage is cut from their text."""
-    columns = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            kept = without_words(batch.column(text), *_marked(batch, text, length))
-            place = batch.schema.get_field_index(text)
-            yield batch.set_column(place, batch.schema.field(place), kept).select(columns)
-
-    return _with_starts(documents, id_column, text, length).mapInArrow(cut, documents.schema)
+        for batch in slices(batches, "text"):
+            words = find_words(batch.column("text"))
+            kept = without_words(batch.column("text"), words, _inside(batch, words, length))
+            yield pa.RecordBatch.from_arrays([kept, batch.column("others")], ["text", "others"])
+
+    marked = _with_repeats(documents, id_column, text, length)
+    schema = StructType([StructField("text", StringType()), marked.schema["others"]])
+    names = [F.col("text").alias(text) if name == text else F.col("others")[name].alias(name) for name in documents.columns]
+    return marked.mapInArrow(cut, schema).select(names)
