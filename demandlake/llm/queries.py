@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import contamination, neardup, substrings
+from demandlake.llm import contamination, neardup, substrings, warc
+from demandlake.session import run_scoped_path
 
 
 def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
@@ -42,3 +43,14 @@ def near_duplicate_groups(spark: SparkSession, data_root: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def page_archives(spark: SparkSession, data_root: str) -> DataFrame:
+    """Write all pages to archives that store repeated payloads once, read them back and resolve the revisits."""
+    path = run_scoped_path(spark, "archives")
+    warc.write_archives(_table(spark, data_root, "pages"), path, min_bytes=1000)
+    records = warc.resolve_revisits(warc.read_archives(spark, path).drop("payload"))
+    return records.select(
+        F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("original_page").cast("long").alias("refers_to"),
+    )
