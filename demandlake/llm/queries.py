@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import contamination, neardup, substrings, warc
+from demandlake.llm import contamination, neardup, packing, substrings, toxicity, warc
 from demandlake.session import run_scoped_path
 
 
@@ -54,3 +54,34 @@ def page_archives(spark: SparkSession, data_root: str) -> DataFrame:
         F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("original_page").cast("long").alias("refers_to"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_root: str) -> DataFrame:
+    """All documents as tokens, packed into as few sequences of 1024 tokens as the search finds."""
+    pieces = packing.tokenize(_table(spark, data_root, "documents"), capacity=1024)
+    placed = packing.pack(packing.checksums(pieces), capacity=1024)
+    return placed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+#: Scores from which a document counts as toxic.
+TOXIC_FROM = 0.7
+
+
+def held_out(third: str = "doc_id"):
+    """Whether a document is kept from training: one in three, by the checksum of its id."""
+    return F.crc32(F.col(third).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, data_root: str) -> toxicity.Model | None:
+    """The model of all labelled documents that are not held out."""
+    labels = _table(spark, data_root, "labels").select("doc_id", "toxic").where(~held_out())
+    return toxicity.fit(_table(spark, data_root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled two thirds that are not held out."""
+    documents = _table(spark, data_root, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(spark, data_root), name="score")
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
