@@ -95,9 +95,9 @@ def fitness(packing: Packing, sizes: list[int], capacity: int) -> tuple[int, flo
 
 
 def crossover(one: Packing, other: Packing, sizes: list[int], capacity: int, pick: random.Random) -> Packing:
-    """A child of ``one`` with some of the fullest sequences of ``other``."""
+    """A child of ``one`` with some of the fullest sequences of ``other``; every other child only mutates."""
     full = sorted(other, key=lambda pieces: -sum([sizes[p] for p in pieces]))[: max(1, len(other) // 2)]
-    injected = pick.sample(full, max(1, len(full) // 8))
+    injected = pick.sample(full, -(-len(full) // 8) if pick.random() < 0.5 else 0)
     held = {piece for pieces in injected for piece in pieces}
     kept, displaced = list(injected), []
     for pieces in one:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import contamination, neardup, packing, substrings, toxicity, warc
+from demandlake.llm import contamination, neardup, packing, substrings, toxicity, warc, wrappers
 from demandlake.session import run_scoped_path
 
 
@@ -85,3 +85,9 @@ def toxicity_scores(spark: SparkSession, data_root: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def page_texts(spark: SparkSession, data_root: str) -> DataFrame:
+    """The main text of every page, read by the wrapper of its host."""
+    texts = wrappers.extract_main_text(_table(spark, data_root, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
