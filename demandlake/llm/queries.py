@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import contamination, neardup, packing, substrings, toxicity, warc, wrappers
+from demandlake.llm import contamination, neardup, ngrams, packing, substrings, toxicity, warc, wrappers
 from demandlake.session import run_scoped_path
 
 
@@ -91,3 +91,12 @@ def page_texts(spark: SparkSession, data_root: str) -> DataFrame:
     """The main text of every page, read by the wrapper of its host."""
     texts = wrappers.extract_main_text(_table(spark, data_root, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_probabilities(spark: SparkSession, data_root: str) -> DataFrame:
+    """Log-probability of every document under a word model of nine tenths of them."""
+    learned = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    scored = ngrams.score_texts(_table(spark, data_root, "documents"), learned)
+    return scored.select(
+        F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
