@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from demandlake.functions.text import trimmed
+
 # Band names and bounds of the felt-temperature bands; both bounds are Mild.
 COLD, MILD, HOT = "Cold", "Mild", "Hot"
 BAND_LOW, BAND_HIGH = 10.0, 25.0
@@ -34,10 +36,10 @@ def temp_band(temp_feel, low: float = BAND_LOW, high: float = BAND_HIGH) -> Colu
 
 def weather_label(weather) -> Column:
     """Weather text trimmed and lower-cased, so ' Clear' and 'clear' agree."""
-    return F.lower(F.trim(_col(weather)))
+    return F.lower(trimmed(_col(weather)))
 
 
 def clean_text(c) -> Column:
     """Trimmed text with the empty string as NULL."""
-    t = F.trim(_col(c))
+    t = trimmed(_col(c))
     return F.when(t != F.lit(""), t)

@@ -1,6 +1,6 @@
 """Timestamp and calendar expressions.
 
-A delivered hour is valid when, with surrounding spaces trimmed, it has exactly
+A delivered hour is valid when, with surrounding white space trimmed, it has exactly
 the shape ``yyyy-MM-dd HH:mm:ss`` and names a real date and time. The regular
 expression enforces the shape; ``try_cast`` rejects impossible dates such as
 February 30 or hour 24. Both stay inside whole-stage code generation.
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from demandlake.functions.text import trimmed
+
 # Exact text shape of a delivered hour.
 HOUR_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
@@ -21,13 +23,13 @@ def _col(c) -> Column:
 
 def parse_hour(text) -> Column:
     """Text to TIMESTAMP_NTZ, or NULL when it is missing or not a valid hour."""
-    t = F.trim(_col(text))
+    t = trimmed(_col(text))
     return F.when(t.rlike(HOUR_TEXT_SHAPE), t.try_cast("timestamp_ntz"))
 
 
 def parse_hour_strict(text) -> Column:
     """Like :func:`parse_hour` but fails the job on text that is not a valid hour."""
-    t = F.trim(_col(text))
+    t = trimmed(_col(text))
     return F.when(t.rlike(HOUR_TEXT_SHAPE), t.cast("timestamp_ntz")).otherwise(
         F.raise_error(F.concat(F.lit("not a valid hour: "), F.coalesce(t, F.lit("NULL"))))
     )

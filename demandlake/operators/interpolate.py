@@ -5,18 +5,8 @@ order. A NULL between two values takes the straight-line value between them
 by position, NULLs after the last value take that value, and NULLs before the
 first value stay NULL.
 
-Series keyed by station are normally bounded by the calendar: a station
-reports once per hour (a few hours repeat), so its series holds about as many
-rows as the feed has hours, however many stations there are. Those are
-filled with plain windows partitioned by the key, in one shuffle: all
-ascending running frames share one sort, all descending ones a second.
-
-A series far above that (a station flooding the feed, or a single series
-over the whole table) would put all its rows into one task. Such *hot*
-series are found from an upper bound of each series' size (a cheap count
-over the raw rows) and cut into buckets of a monotone key instead (by
-default one calendar week of the row's hour; for hot series, each exact
-hour split further by blocks of ids):
+Every series is cut into buckets of a monotone key, by default calendar weeks
+of the row's hour, so no task has to hold a whole series:
 
 1. Inside a bucket, rows get a row number and the nearest non-null value on
    each side (one ascending and one descending running frame).
@@ -46,17 +36,6 @@ def week_bucket(ts: str = "ts", days: int = 7) -> Column:
     return F.floor(F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01")) / F.lit(days)).cast("long")
 
 
-# Series above this many rows are filled in buckets rather than one window.
-HOT_SERIES_ROWS = 20_000_000
-# Rows of one hour of a hot series are split into blocks of this many ids.
-HOT_ID_BLOCK = 1_000_000
-
-
-def hot_bucket(ts: str = "ts", id_col: str = "id", block: int = HOT_ID_BLOCK) -> Column:
-    """Bucket (hour, id block): monotone in (ts, id) order, so one hour of a series can span many buckets."""
-    return F.struct(F.col(ts).alias("t"), F.floor(F.col(id_col) / F.lit(block)).cast("long").alias("b"))
-
-
 def _point(c: str, pos: str) -> Column:
     return F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("x")))
 
@@ -66,46 +45,13 @@ def _line(c: str, pos: Column, prev: Column, nxt: Column) -> Column:
     return F.coalesce(F.col(c), F.when(nxt.isNotNull(), slope_fill), prev["x"])
 
 
-def interpolate_per_key(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Fill NULLs of ``cols`` by position within each ``keys`` series, with windows over each series."""
-    keys, order = list(keys), list(order)
-    running = (Window.unboundedPreceding, Window.currentRow)
-    up = Window.partitionBy(*keys).orderBy(*[F.col(o).asc() for o in order])
-    down = Window.partitionBy(*keys).orderBy(*[F.col(o).desc() for o in order])
-    rows = df.withColumn("_r", F.row_number().over(up))
-    rows = rows.withColumns({f"_prev_{c}": F.last(_point(c, "_r"), ignorenulls=True).over(up.rowsBetween(*running))
-                             for c in cols})
-    rows = rows.withColumns({f"_next_{c}": F.last(_point(c, "_r"), ignorenulls=True).over(
-        down.rowsBetween(*running)) for c in cols})
-    filled = {c: _line(c, F.col("_r"), F.col(f"_prev_{c}"), F.col(f"_next_{c}")) for c in cols}
-    return rows.withColumns(filled).select(*df.columns)
-
-
 def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[str],
-                       bucket: Column | None = None, sizes: DataFrame | None = None,
-                       hot_rows: int = HOT_SERIES_ROWS, hot_bucket_col: Column | None = None) -> DataFrame:
+                       bucket: Column | None = None) -> DataFrame:
     """Fill NULLs of ``cols`` linearly by position within each ``keys`` series.
 
-    ``order`` must be unique within a series. With ``keys`` and no ``bucket``
-    each series is one window partition, except series that ``sizes`` (keys
-    and ``n``, an upper bound of the series' rows) puts above ``hot_rows``:
-    those are bucketed by ``hot_bucket_col`` (default :func:`hot_bucket`).
-    With ``bucket`` (or no keys) every series is cut into buckets, which must
-    be non-decreasing in ``order`` within a series (default: calendar weeks
-    of ``ts``).
+    ``order`` must be unique within a series. ``bucket`` must be non-decreasing
+    in ``order`` within a series (default: calendar weeks of ``ts``).
     """
-    if keys and bucket is None:
-        if sizes is None:
-            return interpolate_per_key(df, cols, keys, order)
-        # At most (all rows / hot_rows) series can be hot, so this list is small by construction.
-        hot = sizes.where(F.col("n") > F.lit(hot_rows)).select(*keys).collect()
-        if not hot:
-            return interpolate_per_key(df, cols, keys, order)
-        hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*keys).schema))
-        cold = interpolate_per_key(df.join(hot_keys, list(keys), "left_anti"), cols, keys, order)
-        warm = interpolate_linear(df.join(hot_keys, list(keys), "left_semi"), cols, keys, order,
-                                  bucket=hot_bucket_col if hot_bucket_col is not None else hot_bucket())
-        return cold.unionByName(warm)
     keys, order = list(keys), list(order)
     bucket = week_bucket() if bucket is None else bucket
     seg_keys = [*keys, "_b"]

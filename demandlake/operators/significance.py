@@ -55,17 +55,19 @@ def anova_tests(df: DataFrame, cols: Sequence[str], target: str, keys: Sequence[
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_g"))
                             for c in cols])).alias("_p"),
     ).select(*keys, "_y", "_p.*")
-    lv = long.where(F.col("_g").isNotNull() & F.col("_y").isNotNull()).groupBy(*keys, "column_name", "_g").agg(
-        F.count(F.lit(1)).alias("ni"), F.avg("_y").alias("mi"), F.var_pop("_y").alias("vi")
+    # NULL levels and targets count for nothing, but a column that has only those still gets its row.
+    value = F.when(F.col("_g").isNotNull(), F.col("_y"))
+    lv = long.groupBy(*keys, "column_name", "_g").agg(
+        F.count(value).alias("ni"), F.avg(value).alias("mi"), F.var_pop(value).alias("vi")
     )
     w = Window.partitionBy(*keys, "column_name")
     lv = lv.withColumn("grand", F.sum(F.col("ni") * F.col("mi")).over(w) / F.sum("ni").over(w))
     t = lv.groupBy(*keys, "column_name").agg(
-        F.sum("ni").alias("n"), F.count(F.lit(1)).alias("k"),
+        F.sum("ni").alias("n"), F.count_if(F.col("ni") > 0).alias("k"),
         F.sum(F.col("ni") * F.pow(F.col("mi") - F.col("grand"), 2)).alias("ssb"),
         F.sum(F.col("ni") * F.col("vi")).alias("ssw"),
     )
-    df1, df2 = F.col("k") - 1, F.col("n") - F.col("k")
+    df1, df2 = F.when(F.col("k") > 0, F.col("k") - 1), F.when(F.col("k") > 0, F.col("n") - F.col("k"))
     ok = (F.col("k") >= 2) & (df2 > 0) & (F.col("ssw") > 0)
     f = F.when(ok, (F.col("ssb") / df1) / (F.col("ssw") / df2))
     out = t.select(
@@ -77,5 +79,13 @@ def anova_tests(df: DataFrame, cols: Sequence[str], target: str, keys: Sequence[
 
 def significance(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], target: str,
                  keys: Sequence[str] = ()) -> DataFrame:
-    """Pearson rows for ``numeric`` and ANOVA rows for ``categorical``, in one schema."""
-    return pearson_tests(df, numeric, target, keys).unionByName(anova_tests(df, categorical, target, keys))
+    """Pearson rows for ``numeric`` and ANOVA rows for ``categorical``, in one schema.
+
+    Without ``keys`` every column has its row, even if the table is empty.
+    """
+    found = pearson_tests(df, numeric, target, keys).unionByName(anova_tests(df, categorical, target, keys))
+    if keys:
+        return found
+    names = [(c, "pearson") for c in numeric] + [(c, "anova") for c in categorical]
+    every = df.sparkSession.createDataFrame(names, "column_name string, test string")
+    return every.join(found, ["column_name", "test"], "left").fillna(0, ["n"]).select(*RESULT_COLUMNS)

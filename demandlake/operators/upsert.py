@@ -37,7 +37,9 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame | None:
     """The target table with its block column, or None if nothing has been written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # missing, or without files
+            raise
         return None
 
 

@@ -40,3 +40,8 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     row replayed millions of times costs one shuffled row per input partition.
     """
     return df.dropDuplicates()
+
+
+def superseded_at(df: DataFrame, key: str, version: str, name: str) -> DataFrame:
+    """Every version with the ``version`` of the next one of its key, NULL for the latest."""
+    return df.withColumn(name, F.lead(version).over(Window.partitionBy(key).orderBy(version)))

@@ -44,13 +44,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_new_uploads(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Append rows of uploads not yet in the table at ``path`` and return the whole table.
+    """Append the upload lines not yet in the table at ``path`` and return the whole table.
 
-    Uploads are the unit of work: an upload already present is skipped as a
-    whole, so a re-run adds no rows.
+    Lines are told apart by upload and line number: a re-run adds no row twice
+    and completes an upload of which a stopped run wrote only a part.
     """
     existing = _read_or_none(spark, path)
-    new = rows if existing is None else rows.join(existing.select("upload_id").distinct(), "upload_id", "left_anti")
+    new = rows if existing is None else rows.join(existing.select("upload_id", "line_no"), ["upload_id", "line_no"], "left_anti")
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -93,14 +93,20 @@ def upload_candidates(parsed: DataFrame) -> DataFrame:
 
 
 def merge_uploads(spark: SparkSession, readings: DataFrame, lines: DataFrame, target: str, ledger: str) -> DataFrame:
-    """Upsert the feed (first run only) and every upload not in the ledger into ``target``.
+    """Upsert the feed rows received since the last run and every upload not in the ledger into ``target``.
 
-    The ledger lists applied upload ids and is written after the upsert; a
+    What has been merged of the feed is noted, as its latest arrival time, only
+    after the merge; rows of that very time are merged again. The ledger lists applied upload ids and is written after the upsert; a
     stop between the two makes the next run apply those uploads again, which
     the latest-version-wins merge absorbs.
     """
-    if read_blocks(spark, target) is None:
-        upsert(spark, target, feed_candidates(readings), "id", version_order())
+    merged = read_blocks(spark, f"{ledger}_feed")
+    through = merged.agg(F.max("received_at")).first()[0] if merged is not None else None
+    arrived = readings if through is None else readings.where(F.col("received_at") >= F.lit(through).cast("timestamp_ntz"))
+    latest = arrived.agg(F.max("received_at").alias("received_at")).where("received_at is not null")
+    if through is None or not arrived.where(F.col("received_at") > F.lit(through).cast("timestamp_ntz")).isEmpty():
+        upsert(spark, target, feed_candidates(arrived), "id", version_order())
+        latest.write.mode("append").parquet(f"{ledger}_feed")
     parsed = parsed_uploads(lines)
     applied = _read_or_none(spark, ledger)
     pending = parsed if applied is None else parsed.join(applied, "upload_id", "left_anti")

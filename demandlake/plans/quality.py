@@ -22,8 +22,8 @@ from demandlake.sources.tables import (
 
 
 def describe_readings_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Columns of readings with 1-based position and Spark SQL type, as read with the declared schema."""
-    return describe_schema(spark, read_table(spark, root, "readings"))
+    """Columns of the stored readings table with 1-based position and Spark SQL type."""
+    return describe_schema(spark, spark.read.parquet(table_path(root, "readings")))
 
 
 def invalid_timestamps(readings: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandlake.functions.text import trimmed
 from demandlake.functions.labels import clean_text
 from demandlake.functions.timestamps import parse_hour
 from demandlake.sources.schemas import MEASURES, UPLOAD_COLUMNS
@@ -40,19 +41,19 @@ PARSED_COLUMNS = ["upload_id", "line_no", "id", "station_id", "city_id", "ts", "
 
 
 def _unquote(field: Column) -> Column:
-    t = F.trim(field)
+    t = trimmed(field)
     quoted = t.rlike(r'^".*"$')
     inner = F.regexp_replace(F.regexp_extract(t, r'^"(.*)"$', 1), '""', '"')
     return F.when(quoted, inner).otherwise(field)
 
 
 def _integer(text: Column) -> Column:
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
 
 
 def _number(text: Column) -> Column:
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
@@ -64,7 +65,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     body = F.regexp_replace(F.col("line"), "\r\\z", "")
     rows = lines.select("upload_id", "line_no", "uploaded_at", body.alias("line"))
-    rows = rows.where((F.col("line_no") != 1) & (F.trim(F.col("line")) != ""))
+    rows = rows.where((F.col("line_no") != 1) & (trimmed(F.col("line")) != ""))
     # The quote-aware split looks ahead to the end of the line at every comma;
     # lines without quotes take the plain comma split.
     quoted_split = F.split(F.col("line"), _SPLIT_OUTSIDE_QUOTES, -1)
@@ -89,7 +90,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     rows = rows.select(
         "upload_id", "line_no", "line", "uploaded_at", F.size("_f").alias("_n_fields"),
         *[v.alias(f"_{k}") for k, v in typed.items()],
-        *[(F.trim(field[m]) == "").alias(f"_empty_{m}") for m in MEASURES],
+        *[(trimmed(field[m]) == "").alias(f"_empty_{m}") for m in MEASURES],
     )
     measure_ok = F.lit(True)
     for m in MEASURES:

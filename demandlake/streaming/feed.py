@@ -18,10 +18,10 @@ streaming query reads it with the declared schema and, per micro-batch
    (:mod:`streaming.sums`).
 
 Progress is recorded durably in the checkpoint folder. A micro-batch that is
-replayed after a stop finds its change-log partition already written and
-only repeats the idempotent upsert, so nothing is counted twice; a batch
-that never wrote its changes recomputes them from the unchanged current
-table, so nothing is lost. Late rows are never dropped: a correction that
+replayed after a stop finds the marker of its complete change-log partition
+and only repeats the idempotent upsert, so nothing is counted twice; a batch
+that wrote none or only some of its changes recomputes them from the
+unchanged current table, so nothing is lost. Late rows are never dropped: a correction that
 arrives weeks later simply advances its id's version.
 
 Sums of signed contributions are linear, so a kept aggregate is the sum of
@@ -49,6 +49,9 @@ from demandlake.streaming.sums import update_sums
 
 READING_COLUMNS = READINGS_SCHEMA.fieldNames()
 
+# Files of the feed folded at once: bounds a micro-batch when a long history is read for the first time.
+FILES_PER_BATCH = 1000
+
 CHANGE_COLUMNS = ["sign", "id", "station_id", "city_id", "ts", "demand", "received_at"]
 
 
@@ -78,20 +81,18 @@ def weekly_keys() -> dict:
     return {"city_id": F.col("city_id"), "week_end": week_end("ts")}
 
 
-def readings_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed folder as a stream of readings rows with the declared schema."""
     reader = spark.readStream.schema(READINGS_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
 def _batch_written(spark: SparkSession, changes: str, batch_id: int) -> bool:
-    log = read_blocks(spark, changes)
-    return log is not None and not log.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
+    """Whether all changes of a batch are in the log; a marker is written after the last of them."""
+    done = read_blocks(spark, f"{changes}_complete")
+    return done is not None and not done.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
 
 def batch_changes(spark: SparkSession, batch: DataFrame, current: str,
@@ -123,6 +124,7 @@ def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
     out = out.withColumn("month", F.trunc(F.to_date("ts"), "month"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "month").parquet(path))
+    out.sparkSession.range(batch_id, batch_id + 1, 1, 1).toDF("batch_id").write.mode("append").parquet(f"{path}_complete")
 
 
 def apply_batch(spark: SparkSession, rows: DataFrame, batch_id: int, paths: FeedPaths,
@@ -144,14 +146,14 @@ def apply_batch(spark: SparkSession, rows: DataFrame, batch_id: int, paths: Feed
         batch.unpersist()
 
 
-def run_ingestion(spark: SparkSession, source: str, paths: FeedPaths, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None, block_size: int = DEFAULT_BLOCK_SIZE) -> None:
+def run_ingestion(spark: SparkSession, source: str, paths: FeedPaths, max_files_per_trigger: int | None = None,
+                  block_size: int = DEFAULT_BLOCK_SIZE) -> None:
     """Process every file now in ``source`` in micro-batches, then stop.
 
     Call again to pick up files that arrived since; the checkpoint makes the
     query continue where it stopped.
     """
-    stream = readings_stream(spark, source, file_glob, max_files_per_trigger)
+    stream = readings_stream(spark, source, max_files_per_trigger)
 
     def each(rows: DataFrame, batch_id: int) -> None:
         apply_batch(spark, rows, batch_id, paths, block_size)
@@ -182,7 +184,8 @@ def change_log(spark: SparkSession, paths: FeedPaths) -> DataFrame:
 def ingest_feed(spark: SparkSession, root: str, base: str | None = None) -> FeedPaths:
     """Stream the readings of a data root (its ``readings.parquet``) into a fresh state folder."""
     paths = FeedPaths.under(base or run_scoped_path(spark, "readings-feed"))
-    run_ingestion(spark, root, paths, file_glob="readings.parquet")
+    # The pattern matches the table itself, so a folder of part files is read as well as a single file.
+    run_ingestion(spark, f"{root.rstrip('/')}/readings[.]parquet", paths, max_files_per_trigger=FILES_PER_BATCH)
     return paths
 
 

@@ -63,7 +63,7 @@ def update_daily_peaks(spark: SparkSession, changes: DataFrame, batch_id: int, p
     peaks = stored
     affected = batch.select(*KEY).distinct()
     months = affected.select(month_of().alias("month")).distinct()
-    old = peaks.join(affected, KEY, "left_semi")
+    old = peaks.where(F.col("id").isNotNull()).join(affected, KEY, "left_semi")
     removed = batch.where(F.col("sign") < 0).select(*KEY, "id")
     dirty = old.join(removed, [*KEY, "id"], "left_semi").select(*KEY).distinct()
     added = batch.where(F.col("sign") > 0).select(*KEY, "ts", "station_id", "id", "demand")
@@ -77,6 +77,8 @@ def update_daily_peaks(spark: SparkSession, changes: DataFrame, batch_id: int, p
     dirty_best = best_per_day(live_rows(history).join(dirty, KEY, "left_semi"))
     others = peaks.join(months, "month", "left_semi").join(affected, KEY, "left_anti").select(*PEAK_COLUMNS)
     rows = others.unionByName(clean_best.select(*PEAK_COLUMNS)).unionByName(dirty_best.select(*PEAK_COLUMNS))
+    # A day that lost its last reading keeps a row without a peak, so its month is rewritten all the same.
+    rows = rows.unionByName(dirty.join(dirty_best, KEY, "left_anti"), allowMissingColumns=True)
     rows = cut_lineage(rows.withColumn("month", month_of()).repartition("month"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(peaks_path))
@@ -86,4 +88,4 @@ def read_daily_peaks(spark: SparkSession, peaks_path: str) -> DataFrame:
     peaks = read_blocks(spark, peaks_path)
     if peaks is None:
         peaks = spark.createDataFrame([], PEAK_SCHEMA)
-    return peaks.select(*PEAK_COLUMNS)
+    return peaks.where(F.col("id").isNotNull()).select(*PEAK_COLUMNS)

@@ -104,7 +104,7 @@ def test_weekly_and_monthly_spines_keep_empty_periods(spark):
                                                    dt.date(2017, 3, 31), dt.date(2017, 4, 30)]
 
 
-def test_hot_series_are_bucketed_and_agree_with_plain_windows(spark):
+def test_the_fill_does_not_depend_on_the_buckets(spark):
     rng = np.random.default_rng(11)
     start = dt.datetime(2017, 1, 1)
     rows = []
@@ -113,10 +113,9 @@ def test_hot_series_are_bucketed_and_agree_with_plain_windows(spark):
             ts = start + dt.timedelta(hours=int(j // 7))
             rows.append((station * 10_000 + j, station, ts, None if rng.random() < 0.4 else float(j)))
     df = spark.createDataFrame(rows, "id long, station_id long, ts timestamp_ntz, temp double")
-    sizes = df.groupBy("station_id").count().withColumnRenamed("count", "n")
     plain = {r.id: r.temp for r in interpolate_linear(df, ["temp"], ["station_id"], ["ts", "id"]).collect()}
-    routed = interpolate_linear(df, ["temp"], ["station_id"], ["ts", "id"], sizes=sizes, hot_rows=100,
-                                hot_bucket_col=F.struct(F.col("ts"), F.floor(F.col("id") / 3)))
+    routed = interpolate_linear(df, ["temp"], ["station_id"], ["ts", "id"],
+                                bucket=F.struct(F.col("ts"), F.floor(F.col("id") / 3)))
     got = {r.id: r.temp for r in routed.collect()}
     assert got.keys() == plain.keys()
     for k, v in plain.items():
