@@ -27,18 +27,20 @@ from demandlake.llm.words import LOWER_CASE, find_words, mix, slices
 from demandlake.session import cut_lineage
 
 _END, _BEGIN = np.uint64(1), np.uint64(2)
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _ASKED = "part int, block long, keys binary, counts binary"
 _ANSWERED = "part int, block long, counts binary, owned binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Integers as eight planes of bytes; the high ones are mostly 0 and compress away."""
-    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Integers as eight compressed planes of bytes, of which the high ones are mostly 0; their number goes first."""
+    planes = np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1)
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).reshape(-1)
 
 
 def _spool(values: np.ndarray) -> np.ndarray:
