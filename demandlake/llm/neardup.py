@@ -123,9 +123,9 @@ def _different(one: str, other: str) -> Column:
 
 
 def _most_different(percent: int) -> int:
-    """Linked sets differ in more coordinates than this once in some thousand cases."""
+    """Linked sets differ in more coordinates than this less than once in a million cases."""
     n, p = BANDS * ROWS, 1 - percent / 100
-    return int(n * p + 3.3 * (n * p * (1 - p)) ** 0.5) + 1
+    return int(n * p + 5.5 * (n * p * (1 - p)) ** 0.5) + 1
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
