@@ -6,10 +6,12 @@ is shifted circularly by one place for every further coordinate. Bands of coordi
 propose candidates. Documents with equal sets are taken together before, so copies never
 meet in pairs.
 
-In each band the other members are compared with two pivots, which joins groups of near
-copies without comparing all of them. Then all members that are still in different components
-are compared with each other, first by their signatures, and on full sets if those leave a
-link possible.
+In each band the other members are compared with two pivots. What is then still apart in a
+band of more members is compared by what each set changes against the band's common set,
+the shingles that over half of its members hold. The symmetric difference of two sets is that
+of their changes, so sets with few changes are linked to the one with the fewest, and all
+others can be linked only if they share changes. Groups of near copies are therefore never
+compared in pairs, and no link is lost.
 
 Null and empty texts have no shingles, are linked with nothing and stay. Documents that
 share an id count as one. An empty table gives no rows. Other columns are kept by
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.llm.words import LOWER_CASE, expand, find_words, mix, slices, window_hashes
@@ -30,8 +32,6 @@ from demandlake.session import cut_lineage
 
 #: Bands and coordinates per band. At a similarity of 0.85 a pair shares no band once in two million cases.
 BANDS, ROWS = 25, 5
-#: Bits of each coordinate that are kept for comparing two signatures, sixteen coordinates to a number.
-_LANE = 4
 _BLOCK = 1 << 15
 
 
@@ -89,15 +89,11 @@ def _features(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
         filled = np.flatnonzero(sizes)
         digest = np.zeros((2, batch.num_rows), np.uint64)
         bands = np.zeros((batch.num_rows, BANDS), np.uint64)
-        sketch = np.zeros((batch.num_rows, -(-BANDS * ROWS // 16)), np.uint64)
         if len(filled):
             begin = bounds[:-1][filled]
             digest[0, filled] = np.add.reduceat(mix(hashes), begin)
             digest[1, filled] = np.bitwise_xor.reduceat(mix(hashes + np.uint64(1)), begin)
-            signature = signatures(hashes, begin, BANDS * ROWS).astype(np.uint64)
-            for place in range(BANDS * ROWS):
-                sketch[filled, place // 16] |= (signature[:, place] & np.uint64(15)) << np.uint64(_LANE * (place % 16))
-            signature = signature.reshape(-1, BANDS, ROWS)
+            signature = signatures(hashes, begin, BANDS * ROWS).astype(np.uint64).reshape(-1, BANDS, ROWS)
             key = np.arange(BANDS, dtype=np.uint64)[None, :] + np.zeros((len(filled), 1), np.uint64)
             for row in range(ROWS):
                 key = mix(key * np.uint64(31) + signature[:, :, row])
@@ -105,56 +101,88 @@ def _features(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digest[0].view(np.int64)),
-                pa.array(digest[1].view(np.int64)), _lists(bands), _lists(sketch),
+                pa.array(digest[1].view(np.int64)), _lists(bands),
             ],
-            ["id", "n_shingles", "sum", "xor", "bands", "sketch"],
+            ["id", "n_shingles", "sum", "xor", "bands"],
         )
 
 
-def _different(one: str, other: str) -> Column:
-    """How many coordinates of two signatures differ, by the bits kept of them."""
-    total = F.lit(0)
-    for place in range(-(-BANDS * ROWS // 16)):
-        bits = F.col(one)[place].bitwiseXOR(F.col(other)[place])
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        total += F.bit_count(bits.bitwiseAND(0x1111111111111111))
-    return total
+def _shingles(texts: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """``id`` and ``shingles``, the full set of hashes, of the documents whose ids are wanted."""
 
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            hashes, bounds = _sets(batch.column("text"), shingle)
+            packed = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), packed], ["id", "shingles"])
 
-def _most_different(percent: int) -> int:
-    """Linked sets differ in more coordinates than this less than once in a million cases."""
-    n, p = BANDS * ROWS, 1 - percent / 100
-    return int(n * p + 5.5 * (n * p * (1 - p)) ** 0.5) + 1
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.join(wanted.distinct(), "id", "left_semi").mapInArrow(sets, f"id {kind}, shingles array<long>")
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            hashes, bounds = _sets(batch.column("text"), shingle)
-            packed = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], ["id", "shingles"])
-
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for first, second in zip(batch.column("first"), batch.column("second"), strict=True):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (first, second))
+                one, other = first.values.to_numpy(), second.values.to_numpy()
                 common = len(np.intersect1d(one, other, assume_unique=True))
                 linked.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     kind = texts.schema["id"].dataType.simpleString()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = texts.join(wanted, "id", "left_semi").mapInArrow(sets, f"id {kind}, shingles binary")
+    full = _shingles(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), shingle)
     both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("first")), "a").join(
         full.select(F.col("id").alias("b"), F.col("shingles").alias("second")), "b"
     )
     return both.select("a", "b", "first", "second").mapInArrow(confirm, f"a {kind}, b {kind}")
 
 
+def _changes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` (``band``, ``id``, ``n``, ``component``) with their ``changes`` against the band's common set.
+
+    Two sets are linked if and only if they share at least (slack + slack) / (2 * (100 + percent)) changes.
+    ``centre`` is the member of the least slack, and those that are ``near`` are linked to it for certain.
+    """
+    held = members.join(sets, "id")
+    size = members.groupBy("band").agg(F.count("*").alias("size"))
+    counts = held.select("band", F.explode("shingles").alias("shingle")).groupBy("band", "shingle").count()
+    common = counts.join(size, "band").where("2 * count > size").groupBy("band").agg(F.collect_list("shingle").alias("common"))
+    changed = held.join(common, "band", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+    changed = changed.withColumn(
+        "changes", F.concat(F.array_except("shingles", "common"), F.array_except("common", "shingles"))
+    ).withColumn("slack", (100 + percent) * F.size("changes") - (100 - percent) * F.col("n"))
+    changed = cut_lineage(changed.drop("shingles", "common"))
+    centre = changed.groupBy("band").agg(F.min(F.struct("slack", "id")).alias("centre"))
+    return changed.join(centre, "band").withColumn("near", F.col("slack") + F.col("centre.slack") <= 0)
+
+
+def _sharing_changes(changed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that may share as many changes as a link needs.
+
+    Changes are ranked from rare to frequent. The first one that two sets share leaves at most as many
+    in common as either set has from there on (``left``), which rules out most pairs inside the join.
+    """
+    weight = 2 * (100 + percent)
+    single = changed.select("band", "id", "n", "component", "slack", "near", "centre", F.explode("changes").alias("change"))
+    shared = single.groupBy("band", "change").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = single.join(shared, ["band", "change"]).withColumn(
+        "left", F.row_number().over(Window.partitionBy("band", "id").orderBy(F.desc("holders"), F.desc("change")))
+    )
+    least = F.when(F.col("near"), -F.col("centre.slack")).otherwise(F.col("centre.slack"))
+    ranked = cut_lineage(ranked.where(weight * F.col("left") >= F.col("slack") + least).drop("centre", "holders"))
+    x, y = ranked.alias("x"), ranked.alias("y")
+    return x.join(
+        y,
+        (F.col("x.band") == F.col("y.band")) & (F.col("x.change") == F.col("y.change")) & (F.col("x.id") < F.col("y.id"))
+        & (F.col("x.component") != F.col("y.component")) & ~(F.col("x.near") & F.col("y.near"))
+        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        & (weight * F.least("x.left", "y.left") >= F.col("x.slack") + F.col("y.slack")),
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable over the links ``a``, ``b``."""
     both = cut_lineage(links.union(links.select("b", "a")).distinct())
@@ -179,11 +207,11 @@ def near_duplicates(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     kind = texts.schema["id"].dataType.simpleString()
     features = cut_lineage(texts.mapInArrow(
-        lambda batches: _features(batches, shingle), f"id {kind}, n_shingles long, sum long, xor long, bands array<long>, sketch array<long>"
+        lambda batches: _features(batches, shingle), f"id {kind}, n_shingles long, sum long, xor long, bands array<long>"
     ))
     same = ["n_shingles", "sum", "xor"]
     groups = features.where("n_shingles > 0").groupBy(same).agg(
-        F.min("id").alias("leader"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+        F.min("id").alias("leader"), F.first("bands").alias("bands")
     )
     member = F.struct(F.col("leader").alias("id"), F.col("n_shingles").alias("n"))
     banded = groups.select(member.alias("member"), F.explode("bands").alias("band"))
@@ -201,21 +229,16 @@ def near_duplicates(
     links = cut_lineage(_similar(texts, tested, shingle, percent))
     labels = components(links)
 
-    part = shared.select("band", "member", F.col("member.id").alias("id")).join(labels, "id", "left").select(
-        "band", "member", F.coalesce("component", "id").alias("component")
-    )
-    mixed = part.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    sketches = groups.select(F.col("leader").alias("id"), "sketch")
-    apart = part.join(mixed.select("band"), "band").withColumn("id", F.col("member.id")).join(sketches, "id")
-    apart = cut_lineage(apart.select("band", "member", "component", "sketch"))
-    left = apart.toDF("band", "x", "of_x", "x_sketch")
-    right = apart.toDF("band", "y", "of_y", "y_sketch")
-    close = _different("x_sketch", "y_sketch") <= _most_different(percent)
-    rest = left.join(
-        right, (left["band"] == right["band"]) & (F.col("of_x") != F.col("of_y")) & alike("x", "y") & close
-    )
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
-    links = links.union(cut_lineage(_similar(texts, cut_lineage(rest), shingle, percent)))
+    part = shared.select("band", "member.*").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # The pivots have met all members, so up to three have all met each other.
+    mixed = part.groupBy("band").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("size > 3 and low < high")
+    apart = cut_lineage(part.join(mixed.select("band"), "band", "left_semi"))
+    changed = _changes(apart, _shingles(texts, apart.select("id"), shingle), percent)
+    certain = changed.where("near and id <> centre.id").select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()
+    rest = cut_lineage(_sharing_changes(changed, percent).join(tested, ["a", "b"], "left_anti"))
+    links = links.union(certain).union(cut_lineage(_similar(texts, rest, shingle, percent)))
     labels = components(links)
 
     leaders = groups.select(*same, "leader").join(labels, F.col("leader") == F.col("id"), "left").select(
