@@ -232,10 +232,13 @@ def near_duplicates(
     part = shared.select("band", "member.*").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     # The pivots have met all members, so up to three have all met each other.
     mixed = part.groupBy("band").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("id")).alias("members"),
     ).where("size > 3 and low < high")
-    apart = cut_lineage(part.join(mixed.select("band"), "band", "left_semi"))
-    changed = _changes(apart, _shingles(texts, apart.select("id"), shingle), percent)
+    # Groups often meet in many bands; one of those with the same members does.
+    mixed = mixed.groupBy("size", "members").agg(F.min("band").alias("band"))
+    apart = cut_lineage(part.join(mixed, "band", "left_semi"))
+    changed = _changes(apart, cut_lineage(_shingles(texts, apart.select("id"), shingle)), percent)
     certain = changed.where("near and id <> centre.id").select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()
     rest = cut_lineage(_sharing_changes(changed, percent).join(tested, ["a", "b"], "left_anti"))
     links = links.union(certain).union(cut_lineage(_similar(texts, rest, shingle, percent)))
