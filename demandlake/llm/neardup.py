@@ -120,7 +120,7 @@ def _shingles(texts: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     return texts.join(wanted.distinct(), "id", "left_semi").mapInArrow(sets, f"id {kind}, shingles array<long>")
 
 
-def _similar(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _similar(full: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +132,7 @@ def _similar(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) ->
                 linked.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    kind = texts.schema["id"].dataType.simpleString()
-    full = _shingles(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), shingle)
+    kind = pairs.schema["a"].dataType.simpleString()
     both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("first")), "a").join(
         full.select(F.col("id").alias("b"), F.col("shingles").alias("second")), "b"
     )
@@ -226,7 +225,9 @@ def near_duplicates(
         shared.where(alike("member", "high")).select(F.col("member.id").alias("a"), F.col("high.id").alias("b"))
     )
     tested = cut_lineage(stars.distinct())
-    links = cut_lineage(_similar(texts, tested, shingle, percent))
+    # Texts are exchanged once, for all that any later step compares.
+    sets = cut_lineage(_shingles(texts, shared.select("member.id"), shingle))
+    links = cut_lineage(_similar(sets, tested, percent))
     labels = components(links)
 
     part = shared.select("band", "member.*").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -238,10 +239,10 @@ def near_duplicates(
     # Groups often meet in many bands; one of those with the same members does.
     mixed = mixed.groupBy("size", "members").agg(F.min("band").alias("band"))
     apart = cut_lineage(part.join(mixed, "band", "left_semi"))
-    changed = _changes(apart, cut_lineage(_shingles(texts, apart.select("id"), shingle)), percent)
+    changed = _changes(apart, sets, percent)
     certain = changed.where("near and id <> centre.id").select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()
     rest = cut_lineage(_sharing_changes(changed, percent).join(tested, ["a", "b"], "left_anti"))
-    links = links.union(certain).union(cut_lineage(_similar(texts, rest, shingle, percent)))
+    links = links.union(certain).union(cut_lineage(_similar(sets, rest, percent)))
     labels = components(links)
 
     leaders = groups.select(*same, "leader").join(labels, F.col("leader") == F.col("id"), "left").select(
