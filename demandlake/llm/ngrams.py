@@ -58,17 +58,20 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(slices(batches, "text", _BLOCK_BYTES)):
         words = find_words(batch.column("text"), fold=LOWER_CASE)
         hashes = np.insert(words.hash, words.first[1:], _END)
-        vocabulary, stream = np.unique(hashes, return_inverse=True)
+        vocabulary, stream, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.argsort(-uses, kind="stable")  # frequent words get small numbers, which pack well
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
         first = words.first + np.arange(len(words.first))
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([(TaskContext.get().partitionId() << 32) + number]),
                 pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")),
                 pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("training")),
-                pa.array([first.tobytes()]), pa.array([vocabulary.tobytes()]),
-                pa.array([pa.compress(stream.astype(np.uint32).tobytes(), "zstd", asbytes=True)]), pa.array([len(stream)]),
+                pa.array([first.tobytes()]), pa.array([_pack(np.diff(vocabulary[order].view(np.int64), prepend=0))]),
+                pa.array([_pack(rank[stream])]),
             ],
-            ["block", "ids", "training", "first", "vocabulary", "stream", "n"],
+            ["block", "ids", "training", "first", "vocabulary", "stream"],
         )
 
 
@@ -78,9 +81,9 @@ class Block:
     def __init__(self, row: dict):
         self.row = row
         self.first = np.frombuffer(row["first"], np.int64)
-        vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+        vocabulary = np.cumsum(_unpack(row["vocabulary"])).view(np.uint64)
         self.vocabulary = np.append(vocabulary, _BEGIN)
-        self.word = np.frombuffer(pa.decompress(row["stream"], 4 * row["n"], "zstd"), np.uint32).astype(np.int64)
+        self.word = _unpack(row["stream"])
         before = np.concatenate(([0], self.word[:-1]))
         before[self.first[:-1]] = len(vocabulary)
         self.training = np.repeat(np.array(row["training"], bool), np.diff(self.first))
@@ -101,7 +104,8 @@ class Block:
 def _join_parts(parts: list[dict], columns: int) -> tuple[np.ndarray, np.ndarray]:
     parts = sorted(parts, key=lambda part: part["part"])
     counts = [_unpack(part["counts"]).reshape(columns, -1).T for part in parts]
-    return np.concatenate(counts), np.concatenate([np.frombuffer(part["owned"], bool) for part in parts])
+    owned = [np.unpackbits(np.frombuffer(part["owned"], np.uint8), count=len(n)) for part, n in zip(parts, counts, strict=True)]
+    return np.concatenate(counts), np.concatenate(owned).astype(bool)
 
 
 def _ask(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -133,7 +137,7 @@ def _answer(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[pa.Reco
     at, kinds = 0, pa.schema([("part", pa.int32()), ("block", pa.int64()), ("counts", pa.binary()), ("owned", pa.binary())])
     for row, own in zip(rows, asked, strict=True):
         found = totals[np.searchsorted(keys, own)]
-        answer = {"part": row["part"], "block": row["block"], "counts": _pack(found.T.reshape(-1)), "owned": owner[at : at + len(own)].tobytes()}
+        answer = {"part": row["part"], "block": row["block"], "counts": _pack(found.T.reshape(-1)), "owned": np.packbits(owner[at : at + len(own)]).tobytes()}
         at += len(own)
         yield pa.RecordBatch.from_pylist([answer], schema=kinds)
     last = totals[:, -1]
@@ -169,7 +173,7 @@ def score_texts(documents: DataFrame, training: Column, *, id_column: str = "doc
     chosen = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     kind = chosen.schema["id"].dataType.simpleString()
     blocks = cut_lineage(chosen.mapInArrow(
-        _encode, f"block long, ids array<{kind}>, training array<boolean>, first binary, vocabulary binary, stream binary, n long"
+        _encode, f"block long, ids array<{kind}>, training array<boolean>, first binary, vocabulary binary, stream binary"
     ))
 
     def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
