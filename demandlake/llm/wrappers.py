@@ -121,7 +121,8 @@ def slots(tokens: list[Token] | tuple) -> Iterator[str]:
     """All text slots of a wrapper, those in groups included."""
     for token in tokens:
         if isinstance(token, tuple):
-            yield from slots(token[1] if isinstance(token[1], tuple) else (token[1],))
+            mark, held = token
+            yield from slots(held if mark == "+" else (held,))
         elif token.startswith("#"):
             yield token
 

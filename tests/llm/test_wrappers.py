@@ -1,6 +1,6 @@
 """Main text of invented pages, whatever varies between the pages of a host."""
 
-from demandlake.llm.wrappers import align, extract_main_text, fold, main_text, read_page
+from demandlake.llm.wrappers import align, extract_main_text, fold, main_text, read_page, slots
 
 
 def page(title, paragraphs, extra="", end="</body></html>"):
@@ -35,3 +35,13 @@ def test_groups():
     assert align(["a", ("?", "b"), "c"], ["a", "b", "c"]) == ["a", ("?", "b"), "c"]
     assert [t for t, _, _ in read_page("<p>a<p>b")] == ["p", "#p", "p", "#p"]
     assert main_text("<p>a</p>", {"#p"}) == "a"
+
+
+def test_slots_of_optional_repeated_groups():
+    assert list(slots([("?", ("+", ("b", "#b", "/b", "#p"))), ("?", "#i"), ("+", ("#u", ("?", "#s")))])) == ["#b", "#p", "#i", "#u", "#s"]
+
+
+def test_an_empty_page_takes_nothing_from_the_others(spark):
+    source = "<article><h1>T</h1>" + "<p><b>x</b><br><p>y</p><p>z</p>" * 3 + "</article>"
+    pages = spark.createDataFrame([("http://a.example/1", None), ("http://a.example/2", source)], "url string, html string")
+    assert {r["text"] for r in extract_main_text(pages).collect()} == {"", "T" + "\nx\ny\nz" * 3}
