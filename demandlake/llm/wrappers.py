@@ -5,7 +5,8 @@ so pages of one template mostly give the same stream; each distinct one leaves i
 pages once. The streams of a host are aligned one after the other: what only some have
 becomes an optional group, what differs in text alone is a slot. The result is a regular
 expression without alternatives, the wrapper. Its slots outside menus, adverts and the like
-hold the main text, and all pages of the host are read by them.
+hold the main text, and all pages of the host are read by them. A page that has text in an
+article gives only that; other pages of the same host are not bound by it.
 
 Null pages are empty and give no text. Pages without a host share one wrapper. Pages that
 repeat are read each. An empty table gives no rows. Further columns are kept.
@@ -128,24 +129,31 @@ def slots(tokens: list[Token] | tuple) -> Iterator[str]:
 
 
 def main_slots(wrapper: list[Token]) -> list[str]:
-    """The slots of the main text: inside an article if the wrapper has one, and in no part set aside."""
-    chosen, inside = [], []
+    """The slots that can hold main text: those in no part set aside."""
+    chosen = []
     for slot in dict.fromkeys(slots(wrapper)):
         parts = [part.split(".") for part in slot[1:].split(">") if part]
-        names = [name for name, *_ in parts]
-        main = next((i for i, name in enumerate(names) if name in _MAIN_TAGS), None)
         if any(n in _ASIDE_TAGS or _ASIDE_WORDS.intersection(words) for n, *words in parts if n not in ("html", "body")):
             continue
         chosen.append(slot)
-        if main is not None:
-            inside.append(slot)
-    return inside or chosen
+    return chosen
 
 
-def main_text(page: str, main: set[str]) -> str:
-    """The text in the given slots: one line for each block, single spaces within."""
+def in_article(slots: set[str]) -> set[str]:
+    """The slots inside an article or main element."""
+    return {slot for slot in slots if any(part.split(".", 1)[0] in _MAIN_TAGS for part in slot[1:].split(">"))}
+
+
+def main_text(page: str, main: set[str], article: set[str] | frozenset[str] = frozenset()) -> str:
+    """The text in the main slots, or only in those of an article if the page has text there.
+
+    One line for each block, single spaces within.
+    """
+    tokens = list(read_page(page))
+    if any(token in article and html.unescape(text).strip() for token, text, _ in tokens):
+        main = article
     blocks, block = [], []
-    for token, text, ends in read_page(page):
+    for token, text, ends in tokens:
         if text and token in main:
             block.append(text)
         elif ends:
@@ -180,12 +188,13 @@ def extract_main_text(pages: DataFrame, *, url: str = "url", page: str = "html",
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known: dict[str, set[str]] = {}
+            known: dict[str, tuple[set[str], set[str]]] = {}
             texts = []
             for host, source, main in zip(batch.column("_host").to_pylist(), batch.column(page), batch.column("_slots"), strict=True):
                 if host not in known:
-                    known[host] = set(main.as_py() or [])
-                texts.append(main_text(source.as_py() or "", known[host]))
+                    chosen = set(main.as_py() or [])
+                    known[host] = chosen, in_article(chosen)
+                texts.append(main_text(source.as_py() or "", *known[host]))
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(texts, pa.string())], [*names, name])
 
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/]*//([^/?#]*)", 1))

@@ -45,3 +45,12 @@ def test_an_empty_page_takes_nothing_from_the_others(spark):
     source = "<article><h1>T</h1>" + "<p><b>x</b><br><p>y</p><p>z</p>" * 3 + "</article>"
     pages = spark.createDataFrame([("http://a.example/1", None), ("http://a.example/2", source)], "url string, html string")
     assert {r["text"] for r in extract_main_text(pages).collect()} == {"", "T" + "\nx\ny\nz" * 3}
+
+
+def test_pages_without_an_article_keep_their_text(spark):
+    rows = [
+        (None, "<article><p>a</p></article><p>around</p>", "a"), (None, "<div><p>b</p></div>", "b"), ("odd", "<h1>c</h1>", "c"),
+        ("http://a.example/1", "<main><p>d</p></main>", "d"), ("http://a.example/2", "<article>&nbsp;</article><p>e</p>", "e"),
+    ]
+    pages = spark.createDataFrame(rows, "url string, html string, expected string")
+    assert all(r["text"] == r["expected"] for r in extract_main_text(pages).collect())
