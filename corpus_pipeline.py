@@ -6,6 +6,8 @@ before the next one reads it. All but the last return documents with their colum
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from demandlake.llm import contamination, neardup, packing, queries, substrings,
 from demandlake.session import run_scoped_path
 
 
-def _resized(documents: DataFrame) -> DataFrame:
-    """Texts that were cut get their new length; a document of which nothing is left goes."""
-    return documents.withColumn("n_chars", F.length("text").cast("long")).where("text <> ''")
+def _resized(documents: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Texts that are cut get their new length; a document goes if the cut leaves nothing of it, not if it was empty before."""
+    done = cut(documents.withColumn("_filled", F.coalesce(F.length("text") > 0, F.lit(False))))
+    return done.withColumn("n_chars", F.length("text").cast("long")).where("text <> '' or not _filled").drop("_filled")
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_root: str) -> DataFrame:
@@ -26,18 +29,18 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, data_root: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_root: str) -> DataFrame:
     """One document of each group that shares 80% of its runs of five words."""
-    return neardup.keep_one_of_each(documents, shingle=5, percent=80).select(documents.columns)
+    return neardup.keep_one_of_each(documents, shingle=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_root: str) -> DataFrame:
     """Documents without the passages of 35 words or more that occur elsewhere too."""
-    return _resized(substrings.cut_repetitions(documents, length=35))
+    return _resized(documents, lambda rows: substrings.cut_repetitions(rows, length=35))
 
 
 def cut_benchmark_passages(spark: SparkSession, documents: DataFrame, data_root: str) -> DataFrame:
     """Documents without the passages of 10 words or more that benchmark items hold."""
     benchmark = spark.read.parquet(f"{data_root}/benchmark.parquet")
-    return _resized(contamination.decontaminate(documents, benchmark, window=10))
+    return _resized(documents, lambda rows: contamination.decontaminate(rows, benchmark, window=10))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_root: str) -> DataFrame:

@@ -14,7 +14,7 @@ others can be linked only if they share changes. Groups of near copies are there
 compared in pairs, and no link is lost.
 
 Null and empty texts have no shingles, are linked with nothing and stay. Documents that
-share an id count as one. An empty table gives no rows. Other columns are kept by
+share an id count as one in the groups. An empty table gives no rows. Other columns are kept by
 ``keep_one_of_each`` and ignored otherwise.
 """
 
@@ -254,7 +254,18 @@ def near_duplicates(
 def keep_one_of_each(
     documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
-    """The documents, with all columns, without those that are near duplicates of a kept one with a smaller id."""
-    found = near_duplicates(documents, id_column=id_column, text=text, shingle=shingle, percent=percent)
-    dropped = found.where("id <> component").select(F.col("id").alias(id_column))
-    return documents.join(dropped, id_column, "left_anti")
+    """One row, with all columns, of each group of near duplicates: one with the smallest id, or without an id if none has one.
+
+    Rows are told apart by id and text, so repeated rows and those without an id belong to groups too.
+    """
+    keyed = documents.withColumn("_key", F.xxhash64(id_column, text))
+    worded = keyed.where(F.col(text).rlike(r"[^\x20\x09-\x0D]"))
+    copied = cut_lineage(worded.groupBy("_key").count().where("count > 1").select("_key"))
+    if not copied.isEmpty():
+        once = keyed.join(copied, "_key", "left_semi").dropDuplicates([id_column, text])
+        keyed = keyed.join(copied, "_key", "left_anti").unionByName(once)
+    found = near_duplicates(keyed, id_column="_key", text=text, shingle=shingle, percent=percent)
+    members = cut_lineage(found.where("n_shingles > 0").select(F.col("id").alias("_key"), "component"))
+    first = F.min(F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), "_key")).alias("first")
+    kept = keyed.select("_key", id_column).join(members, "_key").groupBy("component").agg(first).select("first._key")
+    return keyed.join(members.join(kept, "_key", "left_anti"), "_key", "left_anti").select(documents.columns)
