@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.llm.words import (
@@ -29,6 +31,7 @@ from demandlake.llm.words import (
 #: Benchmark text held by one pass over the documents; longer benchmarks take several passes.
 PASS_BYTES = 32 << 20
 _SAMPLE = 8
+_SPANS = "array<struct<first: long, last: long>>"
 
 
 @dataclass
@@ -203,35 +206,42 @@ def _passes(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[s
         yield block
 
 
-def contaminated_spans(
-    documents: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text: str = "text",
-    item: str = "item_id", item_text: str = "text", window: int = 10,
-) -> DataFrame:
-    """One row per document: ``id``, ``n_words``, merged ``spans`` of benchmark words (first and last
-    word, counted from 0) and the distinct ``items`` found."""
-    context = documents.sparkSession.sparkContext
-    chosen = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    schema = (
-        f"id {chosen.schema['id'].dataType.simpleString()}, n_words long, "
-        "spans array<struct<first: long, last: long>>, items array<string>"
-    )
-    results = []
-    for block in list(_passes(benchmark, item, item_text)) or [[]]:
-        shared = context.broadcast(phrases_of(block, window))
-        results.append(chosen.mapInArrow(lambda batches, p=shared: _scan(batches, p.value), schema))
-    if len(results) == 1:
-        return results[0]
-    every = results[0]
-    for one in results[1:]:
-        every = every.unionByName(one)
-    found = every.groupBy("id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+def _shared_phrases(benchmark: DataFrame, item: str, text: str, window: int) -> list[Broadcast]:
+    """The phrases of each pass; at least one, if only of no items."""
+    context = benchmark.sparkSession.sparkContext
+    passes = [context.broadcast(phrases_of(block, window)) for block in _passes(benchmark, item, text)]
+    return passes or [context.broadcast(phrases_of([], window))]
+
+
+def _scanned(texts: DataFrame, phrases: Broadcast) -> DataFrame:
+    """``id``, ``n_words``, ``spans`` and ``items`` of one pass over ``id`` and ``text``."""
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_words long, spans {_SPANS}, items array<string>"
+    return texts.mapInArrow(lambda batches: _scan(batches, phrases.value), schema)
+
+
+def _digest(text: str) -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256)
+
+
+def _found_in_texts(texts: DataFrame, passes: list[Broadcast]) -> DataFrame:
+    """``digest``, ``spans`` (sorted) and ``items`` of every text in which any pass finds something.
+
+    What is found depends on the text alone, so its digest tells rows apart that share an id or have none.
+    """
+    keyed = texts.select(_digest("text").alias("id"), "text")
+    found = [_scanned(keyed, one).where("size(spans) > 0").withColumn("pass", F.lit(n)) for n, one in enumerate(passes)]
+    every = reduce(DataFrame.unionByName, found).dropDuplicates(["id", "pass"])
+    parts = every.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("pass", "spans", "items"))).alias("parts"))
+    return parts.select(
+        F.col("id").alias("digest"), F.array_sort(F.flatten("parts.spans")).alias("spans"), F.flatten("parts.items").alias("items")
     )
-    merged = F.aggregate(
-        "spans",
-        F.array().cast("array<struct<first: long, last: long>>"),
+
+
+def _merged(spans: str) -> Column:
+    """Sorted spans with those that overlap or touch in one."""
+    return F.aggregate(
+        spans,
+        F.array().cast(_SPANS),
         lambda done, span: F.when(
             (F.size(done) > 0) & (F.element_at(done, -1)["last"] + 1 >= span["first"]),
             F.concat(
@@ -243,7 +253,25 @@ def contaminated_spans(
             ),
         ).otherwise(F.concat(done, F.array(span))),
     )
-    return found.withColumn("spans", merged)
+
+
+def contaminated_spans(
+    documents: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text: str = "text",
+    item: str = "item_id", item_text: str = "text", window: int = 10,
+) -> DataFrame:
+    """One row per document: ``id``, ``n_words``, merged ``spans`` of benchmark words (first and last
+    word, counted from 0) and the distinct ``items`` found."""
+    chosen = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    passes = _shared_phrases(benchmark, item, item_text, window)
+    if len(passes) == 1:
+        return _scanned(chosen, passes[0])
+    counted = chosen.select(F.struct("id", _digest("text").alias("digest")).alias("id"), "text")
+    counted = _scanned(counted, chosen.sparkSession.sparkContext.broadcast(phrases_of([], window)))
+    rows = counted.select("id.id", "id.digest", "n_words").join(_found_in_texts(chosen, passes), "digest", "left")
+    return rows.select(
+        "id", "n_words", F.coalesce(_merged("spans"), F.array().cast(_SPANS)).alias("spans"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    )
 
 
 def _cut(batches: Iterator[pa.RecordBatch], phrases: Phrases, text: str) -> Iterator[pa.RecordBatch]:
@@ -255,16 +283,30 @@ def _cut(batches: Iterator[pa.RecordBatch], phrases: Phrases, text: str) -> Iter
         yield batch.set_column(place, batch.schema.field(place), cut)
 
 
+def _cut_spans(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, text):
+        words = find_words(batch.column(text), ALPHANUMERIC, LOWER_CASE)
+        spans = batch.column("_spans")
+        origin = np.repeat(words.first[:-1], spans.value_lengths().fill_null(0).to_numpy().astype(np.int64))
+        first, last = (np.asarray(side, np.int64) for side in spans.flatten().flatten())
+        hit = covered(first + origin, last - first + 1, len(words.hash))
+        place = batch.schema.get_field_index(text)
+        cut = without_words(batch.column(text), words, hit)
+        yield batch.set_column(place, batch.schema.field(place), cut).drop_columns(["_spans"])
+
+
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id",
     item_text: str = "text", window: int = 10,
 ) -> DataFrame:
     """The documents, with all columns, after the benchmark passages are cut from their text.
 
-    A benchmark of several passes is cut block by block; texts without a passage stay as they are.
+    The passages of all passes are found in the whole text before any is cut; texts without one stay as they are.
     """
-    context = documents.sparkSession.sparkContext
-    for block in _passes(benchmark, item, item_text):
-        shared = context.broadcast(phrases_of(block, window))
-        documents = documents.mapInArrow(lambda batches, p=shared: _cut(batches, p.value, text), documents.schema)
-    return documents
+    passes = _shared_phrases(benchmark, item, item_text, window)
+    if len(passes) == 1:
+        return documents.mapInArrow(lambda batches: _cut(batches, passes[0].value, text), documents.schema)
+    found = _found_in_texts(documents.select(F.col(text).alias("text")), passes)
+    found = found.select(F.col("digest").alias("_digest"), F.col("spans").alias("_spans"))
+    marked = documents.withColumn("_digest", _digest(text)).join(found, "_digest", "left").select(*documents.columns, "_spans")
+    return marked.mapInArrow(lambda batches: _cut_spans(batches, text), documents.schema)

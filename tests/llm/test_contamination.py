@@ -78,6 +78,22 @@ def test_several_passes_give_the_same_spans(tables, monkeypatch):
     assert once == many
 
 
+def test_several_passes_cut_and_report_like_one(spark, monkeypatch):
+    items = [("a", "a b c d e f"), ("b", "d e f g h i"), ("c", "x y z u"), ("c", "x y z u")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string").coalesce(1)
+    texts = [(1, "0 a b c d e f g h i 1"), (1, "clean"), (None, "x y a b c d z u"), (None, "x y z u"), (None, "x y z u"), (2, None)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def results():
+        spans = contaminated_spans(documents, benchmark, window=4).collect()
+        return sorted(map(str, spans)), sorted(map(str, decontaminate(documents, benchmark, window=4).collect()))
+
+    once = results()
+    assert "Row(doc_id=1, text='0 1')" in once[1] and "Row(doc_id=None, text='x y z u')" in once[1]
+    monkeypatch.setattr("demandlake.llm.contamination.PASS_BYTES", 1)
+    assert results() == once
+
+
 def test_cutting_leaves_clean_texts_alone(tables):
     documents, benchmark, rows, items = tables
     cut = decontaminate(documents, benchmark, window=4)
