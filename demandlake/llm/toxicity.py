@@ -209,6 +209,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, total)], ["feature", "toxic", "clean"])
 
 
+def _sample(rows: DataFrame, documents: int) -> DataFrame:
+    """At most so many distinct texts: half of them toxic if there are enough, and more of one kind if the other has fewer.
+
+    Those with the lowest hashes are taken, of each label apart, so a rare label is there and copies count once.
+    """
+    filled = rows.where(F.length("text") > 0).withColumn("hash", F.xxhash64("text"))
+    hashes = filled.select("toxic", "hash").distinct()
+    clean, toxic = ([r["hash"] for r in hashes.where(F.col("toxic") == k).orderBy("hash").limit(documents).collect()] for k in (0, 1))
+    toxic = toxic[: max(documents // 2, documents - len(clean))]
+    chosen = [(0, h) for h in clean[: documents - len(toxic)]] + [(1, h) for h in toxic]
+    wanted = F.broadcast(rows.sparkSession.createDataFrame(chosen, "toxic int, hash long"))
+    return filled.join(wanted, ["toxic", "hash"], "left_semi").dropDuplicates(["toxic", "hash"]).select("text", "toxic")
+
+
 def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", documents: int = TRAINING_DOCUMENTS) -> Model | None:
     """A model of labelled documents (1 is toxic); the network learns from at most ``documents`` of them.
 
@@ -250,8 +264,7 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", docume
                     ["inputs", "length", "toxic"],
                 )
 
-    sampled = rows.where(F.length("text") > 0).orderBy(F.xxhash64("text")).limit(documents)
-    found = sampled.mapInArrow(examples, "inputs binary, length long, toxic long").toArrow()
+    found = _sample(rows, documents).orderBy(F.xxhash64("text"), "toxic").mapInArrow(examples, "inputs binary, length long, toxic long").toArrow()
     label_of = found["toxic"].to_numpy()
     if len(set(label_of.tolist())) < 2:
         return None

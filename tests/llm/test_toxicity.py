@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from demandlake.llm.toxicity import _gradients, fit, predict, score, train
+from demandlake.llm.toxicity import _gradients, _sample, fit, predict, score, train
 
 PICK = random.Random(6)
 
@@ -61,3 +61,13 @@ def test_without_examples_nothing_is_toxic(spark):
     one_kind = spark.createDataFrame([(1, "a", 0)], "doc_id long, text string, toxic int")
     assert fit(one_kind) is None and fit(one_kind.limit(0)) is None
     assert score(one_kind, None).first()["toxicity"] == 0
+
+
+def test_a_rare_label_is_in_the_sample_and_copies_count_once(spark):
+    rows = [(f"clean {i}", 0) for i in range(3000)] + [("copy", 0)] * 500 + [(f"toxic {i}", 1) for i in range(3)]
+    labelled = spark.createDataFrame([*rows, ("", 1), (None, 0)], "text string, toxic int")
+    found = [(r["text"], r["toxic"]) for r in _sample(labelled, 20).collect()]
+    assert len(found) == len(set(found)) == 20 and sum(toxic for _, toxic in found) == 3
+    assert fit(labelled, documents=20) is not None
+    few_clean = _sample(labelled.where("toxic = 1 or text = 'copy'"), 3).collect()
+    assert sorted(r["toxic"] for r in few_clean) == [0, 1, 1]
