@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -25,8 +25,10 @@ from demandlake.llm.words import LOWER_CASE, Words, expand, find_words, mix, sli
 
 WINDOW, STRIDE = 64, 48
 HIDDEN = 8
-#: Spellings and runs that the model remembers, those with the strongest evidence.
-FEATURES = 200_000
+#: The model remembers all spellings and runs whose signed root of the likelihood ratio is this far from 0.
+LEAST_EVIDENCE = 2
+#: Of the others it remembers so many, the strongest; together they tell clean texts from toxic ones.
+WEAK_FEATURES = 200_000
 #: Labelled documents whose windows train the network; the evidence comes from all of them.
 TRAINING_DOCUMENTS = 6000
 #: Windows of each clean document among them, those with the most evidence.
@@ -209,6 +211,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, total)], ["feature", "toxic", "clean"])
 
 
+def _ratio(share: float) -> Column:
+    """The likelihood ratio of ``evidence_of``, for columns ``toxic`` and ``clean`` and the share of toxic documents."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    gain = [F.when(n > 0, n * F.log(n / ((toxic + clean) * part))).otherwise(0.0) for n, part in ((toxic, share), (clean, 1 - share))]
+    return 2 * (gain[0] + gain[1])
+
+
 def _sample(rows: DataFrame, documents: int) -> DataFrame:
     """At most so many distinct texts: half of them toxic if there are enough, and more of one kind if the other has fewer.
 
@@ -234,8 +243,9 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", docume
         return None
     counts = rows.mapInArrow(_count, "feature long, toxic long, clean long").groupBy("feature")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 1")
-    apart = F.abs(F.col("toxic") / sizes[1] - F.col("clean") / sizes[0]) * F.sqrt(F.col("toxic") + F.col("clean"))
-    counts = counts.orderBy(apart.desc(), "feature").limit(FEATURES).toArrow()
+    counts = counts.withColumn("ratio", _ratio(sizes[1] / (sizes[0] + sizes[1])))
+    weak = counts.where(F.col("ratio") < LEAST_EVIDENCE**2).orderBy(F.desc("ratio"), "feature").limit(WEAK_FEATURES)
+    counts = counts.where(F.col("ratio") >= LEAST_EVIDENCE**2).unionByName(weak).toArrow()
     keys = counts["feature"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     keys, toxic, clean = keys[order], counts["toxic"].to_numpy()[order], counts["clean"].to_numpy()[order]

@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from demandlake.llm.toxicity import _gradients, _sample, fit, predict, score, train
+from demandlake.llm.words import LOWER_CASE, find_words
 
 PICK = random.Random(6)
 
@@ -71,3 +73,11 @@ def test_a_rare_label_is_in_the_sample_and_copies_count_once(spark):
     assert fit(labelled, documents=20) is not None
     few_clean = _sample(labelled.where("toxic = 1 or text = 'copy'"), 3).collect()
     assert sorted(r["toxic"] for r in few_clean) == [0, 1, 1]
+
+
+def test_all_telling_words_are_remembered(spark):
+    telling = " ".join(f"{i:x}" for i in range(250_000))  # invented words that only toxic documents hold
+    rows = [(telling, 1), (telling + " end", 1)] + [(f"plain text {i}", 0) for i in range(30)]
+    model = fit(spark.createDataFrame(rows, "text string, toxic int"))
+    hashes = find_words(pa.array([telling]), fold=LOWER_CASE).hash
+    assert (model.evidence[hashes] > 0).all()
