@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import contamination, neardup, ngrams, packing, substrings, toxicity, warc, wrappers
+from demandlake.llm import contamination, neardup, ngrams, packing, substrings, toxicity, warc, whitening, wrappers
 from demandlake.session import run_scoped_path
 
 
@@ -100,3 +100,9 @@ def text_probabilities(spark: SparkSession, data_root: str) -> DataFrame:
     return scored.select(
         F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every complete embedding along the four components of largest variance, in standard deviations."""
+    rows = whitening.whiten(_table(spark, data_root, "embeddings"), components=4, grid=256)
+    return rows.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
