@@ -1,7 +1,7 @@
 """Upserts by key into a Parquet table, rewriting only the touched key blocks.
 
-The target is a Parquet folder partitioned by ``key_block = floor(key /
-block_size)``. Reading ids are assigned in arrival order, so a batch of new
+The target is a stored table (see :mod:`sources.versions`) whose parts are the
+blocks ``key_block = floor(key / block_size)``. Reading ids are assigned in arrival order, so a batch of new
 readings lands in few blocks, and corrections touch only the blocks of the
 ids they revise. An upsert:
 
@@ -10,8 +10,8 @@ ids they revise. An upsert:
    ``block_size`` ids, so a short list) are fetched and filter the partition
    column, which prunes the scan when it is planned;
 3. keeps, per key, the row that sorts first under the version order;
-4. materializes the result in the shared checkpoint folder (the blocks are
-   about to be replaced) and overwrites just those partitions.
+4. stores the result as the new content of those blocks. A stop before all of
+   it is in place leaves the table as it was.
 
 "Latest version wins" is idempotent and order-independent, so replaying an
 upsert after a failure, or applying the same rows twice, leaves the same
@@ -22,12 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.operators.versions import pick_first
-from demandlake.session import cut_lineage
+from demandlake.sources.versions import read_parts, replace_parts
 
 BLOCK_COLUMN = "key_block"
 DEFAULT_BLOCK_SIZE = 1 << 22
@@ -35,12 +34,7 @@ DEFAULT_BLOCK_SIZE = 1 << 22
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame | None:
     """The target table with its block column, or None if nothing has been written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # missing, or without files
-            raise
-        return None
+    return read_parts(spark, path)
 
 
 def block_of(key: str, block_size: int = DEFAULT_BLOCK_SIZE) -> Column:
@@ -68,12 +62,7 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order:
     # Rows are grouped by block before the write, so each block is written by
     # one task as one file set, instead of one file per task and block. A block
     # holds at most block_size ids after the version pick, so no group is hot.
-    merged = pick_first(tagged, [key], list(order)).repartition(BLOCK_COLUMN)
-    if existing is not None:
-        # The touched blocks are read and then replaced: materialize first.
-        merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BLOCK_COLUMN).parquet(path))
+    replace_parts(pick_first(tagged, [key], list(order)).repartition(BLOCK_COLUMN), path, BLOCK_COLUMN)
 
 
 def read_table_rows(spark: SparkSession, path: str) -> DataFrame | None:

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from demandlake.functions.labels import no_nan
 from demandlake.functions.timestamps import parse_hour
-from demandlake.operators.upsert import read_blocks, read_table_rows, upsert
+from demandlake.operators.upsert import read_table_rows, upsert
 from demandlake.plans.base import current_readings
 from demandlake.session import run_scoped_path
 from demandlake.sources.schemas import CATEGORICALS, MEASURES
 from demandlake.sources.tables import read_table
+from demandlake.sources.versions import read_folder
 from demandlake.sources.uploads import PARSED_COLUMNS, parsed_uploads, quarantined_uploads
 
 CURATED_COLUMNS = ["id", "station_id", "city_id", "ts", *CATEGORICALS, *MEASURES, "demand", "version_at", "source"]
@@ -39,17 +40,13 @@ def version_order() -> list:
     ]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_blocks(spark, path)
-
-
 def append_new_uploads(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Append the upload lines not yet in the table at ``path`` and return the whole table.
 
     Lines are told apart by upload and line number: a re-run adds no row twice
     and completes an upload of which a stopped run wrote only a part.
     """
-    existing = _read_or_none(spark, path)
+    existing = read_folder(spark, path)
     new = rows if existing is None else rows.join(existing.select("upload_id", "line_no"), ["upload_id", "line_no"], "left_anti")
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -92,30 +89,38 @@ def upload_candidates(parsed: DataFrame) -> DataFrame:
     )
 
 
+def not_merged_yet(readings: DataFrame, curated: DataFrame | None) -> DataFrame:
+    """Feed rows whose id the curated table lacks, or of which it holds an earlier version only.
+
+    This is decided on ids and times alone; the other columns are read for the rows that remain.
+    """
+    if curated is None:
+        return readings
+    held = curated.select("id", F.col("version_at").alias("held"))
+    missing = readings.select("id", "received_at").join(held, "id", "left").where("held is null or received_at > held")
+    return readings.join(missing.select("id", "received_at").distinct(), ["id", "received_at"], "left_semi")
+
+
 def merge_uploads(spark: SparkSession, readings: DataFrame, lines: DataFrame, target: str, ledger: str) -> DataFrame:
-    """Upsert the feed rows received since the last run and every upload not in the ledger into ``target``.
+    """Upsert the feed rows that ``target`` lacks and every upload not in the ledger into ``target``.
 
-    What has been merged of the feed is noted, as its latest arrival time, only
-    after the merge; rows of that very time are merged again. The ledger lists applied upload ids and is written after the upsert; a
+    The ledger lists applied upload ids and is written after the upsert; a
     stop between the two makes the next run apply those uploads again, which
     the latest-version-wins merge absorbs.
     """
-    merged = read_blocks(spark, f"{ledger}_feed")
-    through = merged.agg(F.max("received_at")).first()[0] if merged is not None else None
-    arrived = readings if through is None else readings.where(F.col("received_at") >= F.lit(through).cast("timestamp_ntz"))
-    latest = arrived.agg(F.max("received_at").alias("received_at")).where("received_at is not null")
-    if through is None or not arrived.where(F.col("received_at") > F.lit(through).cast("timestamp_ntz")).isEmpty():
+    arrived = not_merged_yet(readings, read_table_rows(spark, target))
+    if not arrived.isEmpty():
         upsert(spark, target, feed_candidates(arrived), "id", version_order())
-        latest.write.mode("append").parquet(f"{ledger}_feed")
     parsed = parsed_uploads(lines)
-    applied = _read_or_none(spark, ledger)
+    applied = read_folder(spark, ledger)
     pending = parsed if applied is None else parsed.join(applied, "upload_id", "left_anti")
     pending = pending.cache()
     if not pending.isEmpty():
         upsert(spark, target, upload_candidates(pending), "id", version_order())
         pending.select("upload_id").distinct().write.mode("append").parquet(ledger)
     pending.unpersist()
-    return read_table_rows(spark, target)
+    curated = read_table_rows(spark, target)
+    return feed_candidates(readings).limit(0) if curated is None else curated
 
 
 def upsert_corrections(spark: SparkSession, root: str, target: str | None = None, ledger: str | None = None,

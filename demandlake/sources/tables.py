@@ -1,8 +1,11 @@
 """Reading the input tables and writing catalog tables.
 
 Input tables live as Parquet under one data root (``<root>/<name>.parquet``).
-Outputs are written as catalog tables so that a cluster keeps them in its
-shared warehouse; every writer takes a save mode so jobs can be re-run.
+Outputs are stored in the session's warehouse, which a cluster shares, and are
+found in the catalog under their names. A table is replaced by storing its new
+rows beside the old ones (see :mod:`sources.versions`) and then switching the
+name to them, so a job can read the table that it replaces, and a stop at any
+moment leaves the old or the new rows whole.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.sources.schemas import MEASURES, SCHEMAS
+from demandlake.sources.versions import newest_folder, replace_whole
 
 
 def table_path(root: str, name: str) -> str:
@@ -49,40 +53,32 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
-    """Store a frame as a catalog table and return the stored table.
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Store a frame under a name, in place of what was there, and return the stored table."""
+    spark = df.sparkSession
+    replace_whole(df, table_location(spark, name))
+    return open_table(spark, name)
+
+
+def open_table(spark: SparkSession, name: str) -> DataFrame:
+    """The stored table of that name, also in a session whose catalog does not know it yet.
 
-    The rows are written to the table's own folder and the catalog entry points
-    at that folder, so a re-run in a fresh session replaces the same data
-    instead of failing on a leftover location.
+    The catalog holds a view of the newest finished rows, which one statement switches.
     """
-    spark = df.sparkSession
-    path = table_location(spark, name)
-    writer = df.write.mode(mode).format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-    else:
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-        spark.catalog.refreshTable(name)
+    folder = newest_folder(spark, table_location(spark, name))
+    if folder is None:
+        raise ValueError(f"no table {name} is stored")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
     return spark.table(name)
 
 
 def create_table(spark: SparkSession, name: str, schema, if_exists: str = "error") -> None:
     """Create an empty typed table; ``if_exists`` is 'error', 'ignore' or 'replace'."""
-    exists = spark.catalog.tableExists(name)
+    exists = newest_folder(spark, table_location(spark, name)) is not None
     if exists and if_exists == "error":
         raise ValueError(f"table {name} already exists")
-    if exists and if_exists == "ignore":
-        return
-    if exists:
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, source="parquet", schema=schema)
+    if not exists or if_exists == "replace":
+        write_table(spark.createDataFrame([], schema), name)
 
 
 def clone_schema(spark: SparkSession, src: str, dst: str) -> None:
@@ -92,23 +88,8 @@ def clone_schema(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def backup_table(spark: SparkSession, src: str, dst: str) -> DataFrame:
-    """Copy every row of ``src`` into a table of the same shape, by position."""
-    clone_schema(spark, src, dst)
-    spark.table(src).write.insertInto(dst, overwrite=True)
-    spark.catalog.refreshTable(dst)
-    return spark.table(dst)
-
-
-def replace_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Rewrite a table from a frame that may read it.
-
-    A table cannot be overwritten while the same plan reads it, so the new rows
-    are first materialized in the shared checkpoint folder, which cuts the
-    lineage back to the old files; then the table is overwritten.
-    """
-    from demandlake.session import cut_lineage
-
-    return write_table(cut_lineage(df), name)
+    """Copy every row of ``src`` into a table of the same shape."""
+    return write_table(spark.table(src), dst)
 
 
 def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:

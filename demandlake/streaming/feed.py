@@ -44,6 +44,7 @@ from demandlake.operators.upsert import (
 from demandlake.operators.versions import latest_versions
 from demandlake.session import run_scoped_path
 from demandlake.sources.schemas import MEASURES, READINGS_SCHEMA
+from demandlake.sources.versions import read_folder
 from demandlake.streaming.peaks import update_daily_peaks
 from demandlake.streaming.sums import update_sums
 
@@ -91,7 +92,7 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 def _batch_written(spark: SparkSession, changes: str, batch_id: int) -> bool:
     """Whether all changes of a batch are in the log; a marker is written after the last of them."""
-    done = read_blocks(spark, f"{changes}_complete")
+    done = read_folder(spark, f"{changes}_complete")
     return done is not None and not done.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
 
@@ -137,7 +138,7 @@ def apply_batch(spark: SparkSession, rows: DataFrame, batch_id: int, paths: Feed
         if not _batch_written(spark, paths.changes, batch_id):
             write_changes(batch_changes(spark, batch, paths.current, block_size), batch_id, paths.changes)
         upsert(spark, paths.current, batch, "id", [F.col("received_at").desc()], block_size)
-        log = read_blocks(spark, paths.changes)
+        log = read_folder(spark, paths.changes)
         if log is not None:
             update_daily_peaks(spark, log, batch_id, paths.peaks)
             update_sums(spark, log, batch_id, paths.hourly, hourly_keys(), F.trunc(F.to_date("ts"), "month"))
@@ -173,7 +174,7 @@ def current_table(spark: SparkSession, paths: FeedPaths) -> DataFrame:
 
 def change_log(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     """The signed contributions of every processed micro-batch."""
-    log = read_blocks(spark, paths.changes)
+    log = read_folder(spark, paths.changes)
     if log is None:
         schema = ("sign int, id bigint, station_id bigint, city_id bigint, ts timestamp_ntz, demand double, "
                   "received_at timestamp_ntz, batch_id bigint, month date")

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.operators.ranking import arg_best
-from demandlake.operators.upsert import read_blocks
-from demandlake.session import cut_lineage
+from demandlake.sources.versions import read_parts, replace_parts
 
 PEAK_COLUMNS = ["city_id", "day", "max_demand", "ts", "station_id", "id"]
 KEY = ["city_id", "day"]
@@ -53,12 +52,11 @@ def update_daily_peaks(spark: SparkSession, changes: DataFrame, batch_id: int, p
     """Fold the changes of ``batch_id`` into the peak table at ``peaks_path``."""
     batch = changes.where((F.col("batch_id") == F.lit(batch_id)) & F.col("ts").isNotNull())
     batch = batch.withColumn("day", F.to_date("ts"))
-    stored = read_blocks(spark, peaks_path)
+    stored = read_parts(spark, peaks_path)
     if stored is None:
         # No table yet: build it from every live row of the log (the first batch's rows, normally).
         first = best_per_day(live_rows(changes.where(F.col("ts").isNotNull()))).select(*PEAK_COLUMNS)
-        (first.withColumn("month", month_of()).repartition("month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(peaks_path))
+        replace_parts(first.withColumn("month", month_of()).repartition("month"), peaks_path, "month")
         return
     peaks = stored
     affected = batch.select(*KEY).distinct()
@@ -79,13 +77,11 @@ def update_daily_peaks(spark: SparkSession, changes: DataFrame, batch_id: int, p
     rows = others.unionByName(clean_best.select(*PEAK_COLUMNS)).unionByName(dirty_best.select(*PEAK_COLUMNS))
     # A day that lost its last reading keeps a row without a peak, so its month is rewritten all the same.
     rows = rows.unionByName(dirty.join(dirty_best, KEY, "left_anti"), allowMissingColumns=True)
-    rows = cut_lineage(rows.withColumn("month", month_of()).repartition("month"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(peaks_path))
+    replace_parts(rows.withColumn("month", month_of()).repartition("month"), peaks_path, "month")
 
 
 def read_daily_peaks(spark: SparkSession, peaks_path: str) -> DataFrame:
-    peaks = read_blocks(spark, peaks_path)
+    peaks = read_parts(spark, peaks_path)
     if peaks is None:
         peaks = spark.createDataFrame([], PEAK_SCHEMA)
     return peaks.where(F.col("id").isNotNull()).select(*PEAK_COLUMNS)

@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.operators.upsert import read_blocks
-from demandlake.session import cut_lineage
+from demandlake.sources.versions import read_parts, replace_parts
 
 # Exact decimal for signed demand sums, so that adding and later removing a
 # contribution cancels without rounding residue.
@@ -38,7 +37,7 @@ def update_sums(spark: SparkSession, changes: DataFrame, batch_id: int, path: st
     """
     names = list(keys)
     delta = signed_sums(changes.where(F.col("batch_id") == F.lit(batch_id)), keys).withColumn("month", month)
-    table = read_blocks(spark, path)
+    table = read_parts(spark, path)
     if table is not None:
         done = table.where(F.col("applied_through") >= F.lit(batch_id)).select("month").distinct()
         delta = delta.join(done, "month", "left_anti")
@@ -47,16 +46,12 @@ def update_sums(spark: SparkSession, changes: DataFrame, batch_id: int, path: st
         delta = delta.select(*names, "n", "s", "month").unionByName(old)
     merged = delta.groupBy(*names, "month").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     merged = merged.withColumn("applied_through", F.lit(batch_id).cast("long")).repartition("month")
-    if table is not None:
-        # The touched months are read and then replaced: materialize first.
-        merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+    replace_parts(merged, path, "month")
 
 
 def read_means(spark: SparkSession, path: str, keys: list[str], schema: str, count: str, mean: str) -> DataFrame:
     """Keys with rows, their count and mean demand."""
-    table = read_blocks(spark, path)
+    table = read_parts(spark, path)
     if table is None:
         return spark.createDataFrame([], schema)
     return table.where(F.col("n") > 0).select(

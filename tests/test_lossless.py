@@ -43,6 +43,16 @@ def test_readings_delivered_later_reach_the_curated_table(spark, fresh_dir):
         assert {r.id: r.demand for r in merged.collect()} == {1: 9.0, 2: 1.0, 3: 1.0}
 
 
+def test_older_readings_delivered_later_reach_the_curated_table_too(spark, fresh_dir):
+    target, ledger = os.path.join(fresh_dir, "curated"), os.path.join(fresh_dir, "ledger")
+    lines = spark.createDataFrame([], SCHEMAS["upload_lines"])
+    assert merge_uploads(spark, _readings(spark), lines, target, ledger).collect() == []
+    merge_uploads(spark, _readings(spark, (1, "2017-01-01 00:00:00", 9)), lines, target, ledger)
+    older = _readings(spark, (2, "2017-01-01 01:00:00", 1), (1, "2017-01-01 00:00:00", 2, 5.0))
+    merged = merge_uploads(spark, older, lines, target, ledger)
+    assert {r.id: r.demand for r in merged.collect()} == {1: 1.0, 2: 1.0}
+
+
 def test_a_batch_that_stopped_within_its_change_log_is_finished(spark, fresh_dir):
     rows = _readings(spark, (1, "2017-03-05 00:00:00", 5), (2, "2017-04-05 00:00:00", 5))
     paths = FeedPaths.under(fresh_dir)

@@ -9,7 +9,7 @@ import pytest
 from demandlake.plans.quality import describe_readings_schema, same_rows
 from demandlake.sources.schemas import READINGS_SCHEMA
 from demandlake.sources.tables import (
-    backup_table, clone_schema, create_table, read_csv, read_table, replace_table, write_table,
+    backup_table, clone_schema, create_table, read_csv, read_table, write_table,
 )
 
 
@@ -29,7 +29,7 @@ def test_tables_can_be_written_backed_up_and_replaced_twice(spark, small_root):
         copy = backup_table(spark, "t_primary", "t_backup")
         assert copy.schema == spark.table("t_primary").schema
         assert same_rows(spark.table("t_primary"), copy)
-    replaced = replace_table(spark, "t_primary", spark.table("t_primary").where("demand > 1"))
+    replaced = write_table(spark.table("t_primary").where("demand > 1"), "t_primary")
     assert replaced.count() == rows.where("demand > 1").count()
     clone_schema(spark, "t_primary", "t_empty")
     assert spark.table("t_empty").count() == 0 and spark.table("t_empty").columns == rows.columns

@@ -7,16 +7,16 @@ import re
 
 from pyspark.sql import functions as F
 
-from demandlake.operators.upsert import BLOCK_COLUMN, read_table_rows, upsert
+from demandlake.operators.upsert import BLOCK_COLUMN, read_blocks, read_table_rows, touched_rows, upsert
 
 
-def _files(path):
+def _files(spark, path):
+    """Per block, the names of the files from which it is read."""
     out = {}
-    for d in sorted(os.listdir(path)):
-        if d.startswith(BLOCK_COLUMN):
-            full = os.path.join(path, d)
-            out[d] = sorted(f for f in os.listdir(full) if f.endswith(".parquet"))
-    return out
+    for file in read_blocks(spark, path).inputFiles():
+        _, block, name = file.rsplit("/", 2)
+        out.setdefault(block, []).append(name)
+    return {block: sorted(names) for block, names in out.items()}
 
 
 def test_only_touched_blocks_are_rewritten(spark, fresh_dir):
@@ -24,10 +24,10 @@ def test_only_touched_blocks_are_rewritten(spark, fresh_dir):
     order = [F.col("v").desc()]
     first = spark.createDataFrame([(i, 1) for i in range(12)], "id long, v int")
     upsert(spark, path, first, "id", order, block_size=4)
-    before = _files(path)
+    before = _files(spark, path)
     change = spark.createDataFrame([(5, 2), (6, 0), (13, 7)], "id long, v int")
     upsert(spark, path, change, "id", order, block_size=4)
-    after = _files(path)
+    after = _files(spark, path)
     assert set(after) == {f"{BLOCK_COLUMN}={b}" for b in range(4)}
     assert after[f"{BLOCK_COLUMN}=0"] == before[f"{BLOCK_COLUMN}=0"]
     assert after[f"{BLOCK_COLUMN}=2"] == before[f"{BLOCK_COLUMN}=2"]
@@ -41,8 +41,6 @@ def test_only_touched_blocks_are_rewritten(spark, fresh_dir):
 
 
 def test_touched_blocks_are_read_with_a_pruned_scan(spark, fresh_dir):
-    from demandlake.operators.upsert import read_blocks, touched_rows
-
     path = os.path.join(fresh_dir, "t")
     upsert(spark, path, spark.createDataFrame([(i, 1) for i in range(40)], "id long, v int"), "id",
            [F.col("v").desc()], block_size=4)
