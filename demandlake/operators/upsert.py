@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake.operators.versions import pick_first
@@ -49,9 +49,10 @@ def touched_rows(existing: DataFrame, incoming: DataFrame, key: str, block_size:
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order: Sequence[Column],
-           block_size: int = DEFAULT_BLOCK_SIZE) -> None:
+           block_size: int = DEFAULT_BLOCK_SIZE, earliest: Sequence[str] = ()) -> None:
     """Merge ``incoming`` into the table at ``path``: per ``key``, the first row under ``order`` wins.
 
+    Of the columns in ``earliest``, the smallest value of all merged versions is kept instead.
     ``incoming`` must have the table's columns (without the block column).
     """
     tagged = incoming.withColumn(BLOCK_COLUMN, block_of(key, block_size))
@@ -59,6 +60,8 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order:
     if existing is not None:
         old = touched_rows(existing, incoming, key, block_size).select(*tagged.columns)
         tagged = tagged.unionByName(old)
+    if earliest:
+        tagged = tagged.withColumns({name: F.min(name).over(Window.partitionBy(key)) for name in earliest})
     # Rows are grouped by block before the write, so each block is written by
     # one task as one file set, instead of one file per task and block. A block
     # holds at most block_size ids after the version pick, so no group is hot.

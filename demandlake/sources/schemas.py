@@ -59,11 +59,21 @@ CITIES_SCHEMA = T.StructType(
     ]
 )
 
+STATUS_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("station_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("effective_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     "readings": READINGS_SCHEMA,
     "upload_lines": UPLOAD_LINES_SCHEMA,
     "stations": STATIONS_SCHEMA,
     "cities": CITIES_SCHEMA,
+    "station_status_changes": STATUS_CHANGES_SCHEMA,
 }
 
 # The four measured weather columns; they contain NULL and NaN gaps.

@@ -34,12 +34,29 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "readings")
 
 
+#: How text is quoted: a quote inside stands twice, and commas, line breaks and outer spaces survive.
+_CSV = {
+    "header": True, "quote": '"', "escape": '"', "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read headered CSV files; blanks become NULL and NaN measures become NULL."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return nan_measures_to_null(df)
+    """Read CSV files with a header line; empty fields become NULL, and so do NaN measures.
+
+    With a schema, the header must state its columns, and a value of another type stops the
+    job instead of being lost. A quoted field may span lines, so one task reads a whole file,
+    row by row: a large delivery should come as many files.
+    """
+    reader = spark.read.options(**_CSV, multiLine=True)
+    if schema is None:
+        return nan_measures_to_null(reader.option("inferSchema", True).csv(path))
+    reader = reader.options(mode="FAILFAST", enforceSchema=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+    return nan_measures_to_null(reader.schema(schema).csv(path))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a frame as CSV files that :func:`read_csv` reads back; NULL and empty text become an empty field."""
+    df.write.options(**_CSV, emptyValue="", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
 def nan_measures_to_null(df: DataFrame, cols=MEASURES) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("readings", "stations", "cities", "upload_lines")
+TABLES = ("readings", "stations", "cities", "upload_lines", "station_status_changes")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
