@@ -1,19 +1,26 @@
-"""Random Fourier features: an RBF-kernel approximation for linear models at scale.
+"""An RBF-kernel support-vector classifier at scale.
 
-An exact RBF-kernel SVM needs the kernel matrix, quadratic in the rows. With
-random Fourier features (Rahimi and Recht, 2007) each row is mapped to
+An exact one needs the kernel matrix, quadratic in the rows. With random
+Fourier features (Rahimi and Recht, 2007) each row is mapped to
 ``z(x) = sqrt(2/D) cos(W x + b)`` with ``W`` normal of variance ``2 gamma`` and
 ``b`` uniform on [0, 2 pi); inner products of ``z`` approximate
-``exp(-gamma |x - y|^2)``, so a linear SVM on ``z`` approximates the kernel
-SVM. The map is applied per Arrow batch in a vectorized pandas UDF; ``W`` is
-``D x d`` numbers drawn from a seed on the driver and shipped in the closure.
+``exp(-gamma |x - y|^2)``, so a linear machine on ``z`` approximates the kernel
+machine. ``W`` is drawn from a seed on the driver and shipped in the closure.
+
+The linear machine minimises ``|v|^2 / 2 + C sum max(0, 1 - y f(x))^2`` by Newton
+steps (Keerthi and DeCoste, 2005). A step needs the products of the features of
+the rows inside the margin, ``D x D`` numbers that the tasks add up batch by
+batch: the features of a batch are made when it is read and are never stored,
+and a handful of passes is enough.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +46,62 @@ def fourier_map(d: int, gamma: float, components: int = 256, seed: int = 42) ->
     return w, b
 
 
-def random_fourier_features(df: DataFrame, w: np.ndarray, b: np.ndarray, features: str = "features",
-                            output: str = "rff") -> DataFrame:
-    """Add ``output``: the random Fourier features of the ``features`` vector."""
-    scale = np.sqrt(2.0 / w.shape[1])
+def fourier_features(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The features of the rows of ``x``, and a last one that is always 1."""
+    return np.column_stack([np.sqrt(2.0 / w.shape[1]) * np.cos(x @ w + b), np.ones(len(x))])
+
+
+def _rows(column: pd.Series, width: int) -> np.ndarray:
+    return np.stack(column.to_numpy()) if len(column) else np.zeros((0, width))
+
+
+def _margin_sums(data: DataFrame, w: np.ndarray, b: np.ndarray, v: np.ndarray) -> tuple[float, np.ndarray]:
+    """Over all rows inside the margin of ``v``: the loss, and the products of features with each other and the label."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loss, products = 0.0, np.zeros((len(v), len(v) + 1))
+        for batch in batches:
+            z, y = fourier_features(_rows(batch["x"], len(w)), w, b), 2 * batch["y"].to_numpy() - 1
+            short = 1 - y * (z @ v)
+            inside = short > 0
+            loss += float(np.sum(short[inside] ** 2))
+            products += z[inside].T @ np.column_stack([z[inside], y[inside]])
+        yield pd.DataFrame({"loss": [loss], "products": [products.tobytes()]})
+
+    def merge(one, other):
+        return one[0] + other[0], one[1] + other[1]
+
+    zero = (0.0, np.zeros(len(v) * (len(v) + 1)))
+    parts = data.mapInPandas(add_up, "loss double, products binary").rdd
+    loss, products = parts.treeAggregate(zero, lambda sums, part: merge(sums, (part.loss, np.frombuffer(part.products))), merge)
+    return loss, products.reshape(len(v), len(v) + 1)
+
+
+def fit_kernel_machine(rows: DataFrame, label: str, w: np.ndarray, b: np.ndarray, features: str = "features", c: float = 1.0,
+                       passes: int = 30, tolerance: float = 1e-4) -> np.ndarray:
+    """Weights of the machine that tells ``label`` 1 from 0; the last one is the constant."""
+    data = rows.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
+    penalty = np.append(np.ones(w.shape[1]), 1e-9)  # the constant is free
+    best, best_value, v = None, np.inf, np.zeros(len(penalty))
+    for _ in range(passes):
+        loss, products = _margin_sums(data, w, b, v)
+        value = 0.5 * float(penalty @ v**2) + c * loss
+        if value > best_value:
+            v = 0.5 * (v + best)  # the step went too far
+            continue
+        done = best_value - value <= tolerance * value
+        best, best_value = v, value
+        if done:
+            break
+        v = np.linalg.solve(np.diag(penalty) + 2 * c * products[:, :-1], 2 * c * products[:, -1])
+    return best
+
+
+def score_kernel_machine(rows: DataFrame, v: np.ndarray, w: np.ndarray, b: np.ndarray, features: str = "features") -> DataFrame:
+    """``rows`` with a ``prediction`` of 1 or 0."""
 
-    @F.pandas_udf("array<double>")
-    def transform(col: pd.Series) -> pd.Series:
-        x = np.stack(col.to_numpy()) if len(col) else np.zeros((0, w.shape[0]))
-        z = scale * np.cos(x @ w + b)
-        return pd.Series(list(z))
+    @F.pandas_udf("double")
+    def side(column: pd.Series) -> pd.Series:
+        return pd.Series((fourier_features(_rows(column, len(w)), w, b) @ v > 0).astype(float))
 
-    return df.withColumn(output, array_to_vector(transform(vector_to_array(F.col(features)))))
+    return rows.withColumn("prediction", side(vector_to_array(F.col(features))))

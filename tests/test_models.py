@@ -8,8 +8,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from demandlake.operators.features import encoder, hash_split
-from demandlake.operators.kernels import fourier_map, random_fourier_features
-from demandlake.operators.network import _gradients, init_network
+from demandlake.operators.kernels import fit_kernel_machine, fourier_features, fourier_map, score_kernel_machine
+from demandlake.operators.network import _gradients, init_network, train_network
 
 
 def test_split_is_about_thirty_percent_and_independent_of_partitioning(spark):
@@ -29,21 +29,53 @@ def test_unseen_and_null_categories_set_no_indicator(spark):
     assert got == [[0.0, 1.0, 1.0], [0.0, 0.0, 1.0], [0.0, 0.0, 1.0]]
 
 
-def test_fourier_features_separate_a_ring_that_a_line_cannot(spark):
-    # Made-up points: label 1 inside a circle, 0 on a ring around it.
+def _ring(n):
+    """Made-up points: label 1 inside a circle, 0 on a ring around it."""
     rng = np.random.default_rng(0)
-    n = 1500
     radius = np.where(rng.random(n) < 0.5, rng.uniform(0, 1, n), rng.uniform(2, 3, n))
     angle = rng.uniform(0, 2 * np.pi, n)
-    rows = [(Vectors.dense([r * np.cos(a), r * np.sin(a)]), float(r < 1.5)) for r, a in zip(radius, angle)]
-    df = spark.createDataFrame(rows, ["features", "_y"])
-    linear = LinearSVC(labelCol="_y", regParam=1.0 / n, standardization=False).fit(df)
-    lin_acc = linear.transform(df).select(F.avg((F.col("prediction") == F.col("_y")).cast("double"))).first()[0]
+    return np.column_stack([radius * np.cos(angle), radius * np.sin(angle)]), (radius < 1.5).astype(float)
+
+
+def test_kernel_machine_separates_a_ring_that_a_line_cannot(spark):
+    x, y = _ring(1500)
+    df = spark.createDataFrame([(Vectors.dense(p), float(l)) for p, l in zip(x, y)], ["features", "_y"]).repartition(5)
+    linear = LinearSVC(labelCol="_y", regParam=1.0 / len(y), standardization=False).fit(df)
+
+    def share_right(scored):
+        return scored.select(F.avg((F.col("prediction") == F.col("_y")).cast("double"))).first()[0]
+
     w, b = fourier_map(2, 0.5, 128, 42)
-    z = random_fourier_features(df, w, b).select("_y", F.col("rff").alias("features"))
-    kern = LinearSVC(labelCol="_y", regParam=1.0 / n, standardization=False).fit(z)
-    kern_acc = kern.transform(z).select(F.avg((F.col("prediction") == F.col("_y")).cast("double"))).first()[0]
-    assert lin_acc < 0.75 < 0.95 < kern_acc
+    kernel = score_kernel_machine(df, fit_kernel_machine(df, "_y", w, b), w, b)
+    assert share_right(linear.transform(df)) < 0.75 < 0.95 < share_right(kernel)
+
+
+def test_kernel_machine_finds_the_minimum(spark):
+    x, y = _ring(400)
+    flip = np.random.default_rng(1).random(len(y)) < 0.2
+    y = np.where(flip, 1 - y, y)  # made-up wrong labels, so that some rows stay inside the margin
+    df = spark.createDataFrame([(Vectors.dense(p), float(l)) for p, l in zip(x, y)], ["features", "_y"]).repartition(3)
+    w, b = fourier_map(2, 0.5, 20, 42)
+    v = fit_kernel_machine(df, "_y", w, b, tolerance=1e-12)
+    z = fourier_features(x, w, b)
+    short = np.maximum(0, 1 - (2 * y - 1) * (z @ v))
+    slope = np.append(v[:-1], 0) - 2 * z.T @ (short * (2 * y - 1))
+    assert np.abs(slope).max() < 1e-5
+
+
+def test_network_learns_from_one_batch_after_the_other(spark):
+    x, y = _ring(600)
+    rows = [(i, Vectors.dense(p), float(l), i % 5 == 0) for i, (p, l) in enumerate(zip(x, y))]
+    frame = spark.createDataFrame(rows, ["id", "features", "y", "is_val"])
+    frame = frame.repartition(2, "id").sortWithinPartitions("id")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)  # several batches in each task
+    try:
+        (one, history), (other, _) = [train_network(frame, "features", "y", "is_val", hidden=(16,), epochs=12, lr=0.02) for _ in range(2)]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert all(np.allclose(a, b) for a, b in zip(one, other))
+    assert history[-1][2] < 0.3 * history[0][2] and history[-1][2] < 0.1
 
 
 def test_network_gradients_match_finite_differences():
