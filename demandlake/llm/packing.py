@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.llm.tokens import encoder, vocabulary_path
+from demandlake.llm.tokens import encode, encoder, vocabulary_path
 from demandlake.session import cut_lineage
 
 BLOCK_PIECES = 8192
@@ -38,13 +38,13 @@ def tokenize(
     path = vocabulary or vocabulary_path()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encoding = encoder(path)
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 rows = []
                 part = batch.slice(begin, 500)
                 for name, content in zip(part.column("id"), part.column("text"), strict=True):
-                    tokens = np.array([*encode(content.as_py() or "", allowed_special="all"), end_token], "<u4")
+                    tokens = np.array([*encode(encoding, content.as_py() or "", special=True), end_token], "<u4")
                     edges = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
                     if len(tokens) <= capacity:
                         edges = [0, len(tokens)]

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.llm.tokens import PIECES, encoder, vocabulary_path
+from demandlake.llm.tokens import PIECES, encode, encoder, vocabulary_path
 
 _CUT = regex.compile(PIECES)
 _KNOWN_PIECES = 1_000_000
@@ -31,12 +31,12 @@ class PieceCounts(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.encode = encoder(path).encode_ordinary
+        self.encoding = encoder(path)
 
     def __missing__(self, piece: str) -> int:
         if len(self) >= _KNOWN_PIECES:
             self.clear()
-        count = self[piece] = len(self.encode(piece))
+        count = self[piece] = len(encode(self.encoding, piece))
         return count
 
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from demandlake.llm.packing import checksums, evolve, pack, tokenize
 from demandlake.llm.token_counts import PieceCounts, TokenTree, count_tokens
-from demandlake.llm.tokens import encoder, vocabulary_path
+from demandlake.llm.tokens import encode, encoder, vocabulary_path
 
 PLAIN = Tokenizer.from_file(vocabulary_path())
 COUNTS = PieceCounts(vocabulary_path())
@@ -24,6 +24,23 @@ def test_ids_equal_those_of_the_vocabulary_file(text):
     assert encoder(vocabulary_path()).encode(text, allowed_special="all") == PLAIN.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n", "\x85", "\x1c"])
+@pytest.mark.parametrize("before, after", [("", ""), ("a", "b"), ("é\n", "<|endoftext|>"), ("1", "'s"), ("!", "\n .")])
+def test_long_white_space_keeps_its_ids(space, before, after):
+    text = before + space * 1500 + after + space * 1200
+    assert encode(encoder(vocabulary_path()), text, special=True) == PLAIN.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_of_millions_of_spaces(spark):
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 2_000_000
+    ids = encode(encoder(vocabulary_path()), text)
+    assert encoder(vocabulary_path()).decode(ids) == text
+    frame = spark.createDataFrame([(1, text, [(5, 3, "x")])], "doc_id long, text string, edits array<struct<start: int, length: int, replacement: string>>")
+    assert tokenize(frame).agg({"length": "sum"}).first()[0] == len(ids) + 1
+    edited = len(encode(encoder(vocabulary_path()), text[:5] + "x" + text[8:]))
+    assert tuple(count_tokens(frame).first())[:3] == (1, len(ids), edited)
+
+
 @settings(max_examples=300, deadline=None)
 @given(TEXTS, st.lists(st.tuples(st.integers(0, 45), st.integers(0, 9), TEXTS), max_size=5))
 def test_edited_counts_equal_encoding_anew(text, edits):
