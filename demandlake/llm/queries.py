@@ -73,9 +73,9 @@ def held_out(third: str = "doc_id"):
 
 
 def toxicity_model(spark: SparkSession, data_root: str) -> toxicity.Model | None:
-    """The model of all labelled documents that are not held out."""
-    labels = _table(spark, data_root, "labels").select("doc_id", "toxic").where(~held_out())
-    return toxicity.fit(_table(spark, data_root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """The model of labelled documents that are not held out."""
+    labels = _table(spark, data_root, "labels").where(~held_out())
+    return toxicity.fit(toxicity.examples(_table(spark, data_root, "documents"), labels))
 
 
 def toxicity_scores(spark: SparkSession, data_root: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 The inputs of each word are what its spelling as a whole and its most telling run of five
 characters (bytes, the space before it included) say about toxicity: the signed strength of
-evidence, a likelihood ratio, over all labelled documents. The network reads overlapping windows of words in both directions, attends to the
-words that matter and gives each window a score; a document has that of its worst window.
+evidence, a likelihood ratio, over the labelled documents. The network reads overlapping
+windows of words in both directions, attends to the words that matter and gives each window
+a score; a document has that of its worst window.
 
-Only the labelled documents teach, each judged without its own contribution. Null and empty
+Only labelled documents teach, at most ``EXAMPLES`` of them, each judged without its own contribution. Null and empty
 texts score 0. With no labelled documents of one kind, every score is 0. An empty table
 gives no rows. Further columns are kept.
 """
@@ -22,14 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from demandlake.llm.words import LOWER_CASE, Words, expand, find_words, mix, slices
+from demandlake.session import cut_lineage
 
 WINDOW, STRIDE = 64, 48
 HIDDEN = 8
 #: The model remembers all spellings and runs whose signed root of the likelihood ratio is this far from 0.
-LEAST_EVIDENCE = 2
-#: Of the others it remembers so many, the strongest; together they tell clean texts from toxic ones.
-WEAK_FEATURES = 200_000
-#: Labelled documents whose windows train the network; the evidence comes from all of them.
+LEAST_EVIDENCE = 1
+#: Labelled documents that teach, at most.
+EXAMPLES = 30_000
+#: Of these, the documents whose windows train the network; the evidence comes from all.
 TRAINING_DOCUMENTS = 6000
 #: Windows of each clean document among them, those with the most evidence.
 CLEAN_WINDOWS = 4
@@ -218,18 +220,41 @@ def _ratio(share: float) -> Column:
     return 2 * (gain[0] + gain[1])
 
 
+def _choose(hashes: DataFrame, documents: int) -> DataFrame:
+    """At most so many of the distinct ``toxic``, ``hash``: half of them toxic if there are enough, and more of one kind if the other has fewer.
+
+    Those with the lowest hashes are taken, of each label apart, so a rare label is there.
+    """
+    sizes = {row["toxic"]: row["n"] for row in hashes.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    toxic = min(sizes.get(1, 0), max(documents // 2, documents - sizes.get(0, 0)))
+    clean, marked = (hashes.where(F.col("toxic") == k).orderBy("hash").limit(n) for k, n in ((0, documents - toxic), (1, toxic)))
+    return clean.union(marked)
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.length("text") > 0).withColumn("hash", F.xxhash64("text"))
+
+
 def _sample(rows: DataFrame, documents: int) -> DataFrame:
-    """At most so many distinct texts: half of them toxic if there are enough, and more of one kind if the other has fewer.
+    """The chosen ones of labelled texts, each once."""
+    hashed = _hashed(rows)
+    wanted = F.broadcast(_choose(hashed.select("toxic", "hash").distinct(), documents))
+    return hashed.join(wanted, ["toxic", "hash"], "left_semi").dropDuplicates(["toxic", "hash"]).select("text", "toxic")
+
+
+def examples(
+    documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = EXAMPLES
+) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``most`` distinct labelled texts, with all toxic ones up to half of them.
 
-    Those with the lowest hashes are taken, of each label apart, so a rare label is there and copies count once.
+    Labels meet keys and hashes only; of the texts, just the chosen ones are exchanged. Labels
+    other than 0 and 1, empty texts and null keys teach nothing.
     """
-    filled = rows.where(F.length("text") > 0).withColumn("hash", F.xxhash64("text"))
-    hashes = filled.select("toxic", "hash").distinct()
-    clean, toxic = ([r["hash"] for r in hashes.where(F.col("toxic") == k).orderBy("hash").limit(documents).collect()] for k in (0, 1))
-    toxic = toxic[: max(documents // 2, documents - len(clean))]
-    chosen = [(0, h) for h in clean[: documents - len(toxic)]] + [(1, h) for h in toxic]
-    wanted = F.broadcast(rows.sparkSession.createDataFrame(chosen, "toxic int, hash long"))
-    return filled.join(wanted, ["toxic", "hash"], "left_semi").dropDuplicates(["toxic", "hash"]).select("text", "toxic")
+    hashed = _hashed(documents.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    wanted = _choose(cut_lineage(hashed.select("key", "hash").join(marks, "key").select("toxic", "hash").distinct()), most)
+    found = hashed.select("hash", "text").join(F.broadcast(wanted), "hash").dropDuplicates(["toxic", "hash"])
+    return cut_lineage(found.select("text", "toxic"))
 
 
 def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", documents: int = TRAINING_DOCUMENTS) -> Model | None:
@@ -244,8 +269,7 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", docume
     counts = rows.mapInArrow(_count, "feature long, toxic long, clean long").groupBy("feature")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 1")
     counts = counts.withColumn("ratio", _ratio(sizes[1] / (sizes[0] + sizes[1])))
-    weak = counts.where(F.col("ratio") < LEAST_EVIDENCE**2).orderBy(F.desc("ratio"), "feature").limit(WEAK_FEATURES)
-    counts = counts.where(F.col("ratio") >= LEAST_EVIDENCE**2).unionByName(weak).toArrow()
+    counts = counts.where(F.col("ratio") >= LEAST_EVIDENCE**2).toArrow()
     keys = counts["feature"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     keys, toxic, clean = keys[order], counts["toxic"].to_numpy()[order], counts["clean"].to_numpy()[order]
@@ -255,7 +279,7 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", docume
     ]
     shared = labelled.sparkSession.sparkContext.broadcast(others)
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             for kind in (0, 1):
                 part = batch.filter(pa.array(batch.column("toxic").to_numpy() == kind))
@@ -274,7 +298,7 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", docume
                     ["inputs", "length", "toxic"],
                 )
 
-    found = _sample(rows, documents).orderBy(F.xxhash64("text"), "toxic").mapInArrow(examples, "inputs binary, length long, toxic long").toArrow()
+    found = _sample(rows, documents).orderBy(F.xxhash64("text"), "toxic").mapInArrow(windows, "inputs binary, length long, toxic long").toArrow()
     label_of = found["toxic"].to_numpy()
     if len(set(label_of.tolist())) < 2:
         return None

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from demandlake.llm.toxicity import _gradients, _sample, fit, predict, score, train
+from demandlake.llm.toxicity import _gradients, _sample, examples, fit, predict, score, train
 from demandlake.llm.words import LOWER_CASE, find_words
 
 PICK = random.Random(6)
@@ -81,3 +81,18 @@ def test_all_telling_words_are_remembered(spark):
     model = fit(spark.createDataFrame(rows, "text string, toxic int"))
     hashes = find_words(pa.array([telling]), fold=LOWER_CASE).hash
     assert (model.evidence[hashes] > 0).all()
+
+
+def test_examples_are_labelled_texts_once_each(spark):
+    documents = [(i, f"text {i}", "kept out") for i in range(40)] + [(40, "text 1", ""), (41, None, ""), (42, "", ""), (None, "unnamed", ""), (1, "text 1", "")]
+    labels = [(i, int(i % 10 == 0), 1) for i in range(30)] + [(40, 0, 0), (41, 1, 0), (42, 1, 0), (None, 1, 0), (35, None, 0), (36, 7, 0), (3, 0, 0)]
+    tables = (
+        spark.createDataFrame(documents, "doc_id long, text string, toxic string"),
+        spark.createDataFrame(labels, "doc_id long, toxic int, text int"),
+    )
+    everything = {(f"text {i}", int(i % 10 == 0)) for i in range(30)}
+    found = [tuple(row) for row in examples(*tables).collect()]
+    assert len(found) == 30 and set(found) == everything
+    few = [tuple(row) for row in examples(*tables, most=10).collect()]
+    assert len(few) == 10 and set(few) <= everything and sum(toxic for _, toxic in few) == 3
+    assert examples(tables[0].limit(0), tables[1]).isEmpty() and fit(examples(tables[0], tables[1].limit(0))) is None
