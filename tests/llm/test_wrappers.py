@@ -1,6 +1,6 @@
 """Main text of invented pages, whatever varies between the pages of a host."""
 
-from demandlake.llm.wrappers import align, extract_main_text, fold, main_text, read_page, slots
+from demandlake.llm.wrappers import SUBJECTS, Wrapper, align, extract_main_text, fold, main_text, read_page, slots
 
 
 def page(title, paragraphs, extra="", end="</body></html>"):
@@ -29,10 +29,15 @@ def test_main_text_of_every_page(spark):
     assert extract_main_text(frame.limit(0)).count() == 0
 
 
+def aligned(one, other):
+    return align(*[Wrapper(tokens, [()] * len(tokens), []) for tokens in (one, other)]).tokens
+
+
 def test_groups():
-    assert fold(list("xabababy")) == ["x", ("+", ("a", "b")), "y"]
-    assert align(["a", "b", "c"], ["a", "c", "d"]) == ["a", ("?", "b"), "c", ("?", "d")]
-    assert align(["a", ("?", "b"), "c"], ["a", "b", "c"]) == ["a", ("?", "b"), "c"]
+    assert fold(list("xabababy"), [()] * 8)[0] == ["x", ("+", ("a", "b")), "y"]
+    assert aligned(["a", "b", "c"], ["a", "c", "d"]) == ["a", ("?", "b"), "c", ("?", "d")]
+    assert aligned(["a", ("?", "b"), "c"], ["a", "b", "c"]) == ["a", ("?", "b"), "c"]
+    assert aligned(["a", "b", "c"], ["a", ("?", "b"), "c"]) == ["a", ("?", "b"), "c"]
     assert [t for t, _, _ in read_page("<p>a<p>b")] == ["p", "#p", "p", "#p"]
     assert main_text("<p>a</p>", {"#p"}) == "a"
 
@@ -54,3 +59,27 @@ def test_pages_without_an_article_keep_their_text(spark):
     ]
     pages = spark.createDataFrame(rows, "url string, html string, expected string")
     assert all(r["text"] == r["expected"] for r in extract_main_text(pages).collect())
+
+
+def test_texts_that_differ_become_slots():
+    assert fold(["p", "#p", "p", "#p", "p", "#p"], [(), (1,), (), (1,), (), (2,)]) == ([("+", ("p", "#p"))], [(None,)])
+    one, other = Wrapper(["#a", "b", "#b"], [(1,), (), (2,)], [b"x"]), Wrapper(["#a", "#b"], [(1,), (3,)], [b"y"])
+    assert align(one, other) == Wrapper(["#a", ("?", "b"), "#b"], [(1,), (), (None,)], [b"x", b"y"])
+
+
+def test_what_all_pages_of_a_host_share_is_template(spark):
+    def source(subject, notice="We have moved."):
+        body = f"<h2>Title {subject}</h2>" + f"<p>About {subject}, at length.</p>" * (1 + subject % 3)
+        return f'<body><div class="bulletin">{notice}</div><div class="text">{body}</div></body>'
+
+    def text(subject, notice=()):
+        return "\n".join([*notice, f"Title {subject}", *[f"About {subject}, at length."] * (1 + subject % 3)])
+
+    rows = [("http://all.example/", source(i), text(i)) for i in range(2 * SUBJECTS)]
+    rows += [("http://few.example/", source(i), text(i, ["We have moved."])) for i in range(SUBJECTS - 1)]
+    rows += [("http://copies.example/", source(1), text(1, ["We have moved."]))] * 30
+    rows += [("http://own.example/", source(i, f"Note {i}"), text(i, [f"Note {i}"])) for i in range(2 * SUBJECTS)]
+    pages = spark.createDataFrame(rows, "url string, html string, expected string").repartition(5)
+    found = extract_main_text(pages).collect()
+    assert len(found) == len(rows)
+    assert all(r["text"] == r["expected"] for r in found)
