@@ -13,6 +13,7 @@ gives no rows. Further columns are kept.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -258,7 +259,7 @@ def examples(
 
 
 def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", documents: int = TRAINING_DOCUMENTS) -> Model | None:
-    """A model of labelled documents (1 is toxic); the network learns from at most ``documents`` of them.
+    """A model of labelled documents (1 is toxic); the network learns from at most ``documents`` of them, in one task.
 
     Of a toxic document the window with the most evidence counts as toxic; those of clean ones are clean.
     """
@@ -298,13 +299,20 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", docume
                     ["inputs", "length", "toxic"],
                 )
 
-    found = _sample(rows, documents).orderBy(F.xxhash64("text"), "toxic").mapInArrow(windows, "inputs binary, length long, toxic long").toArrow()
-    label_of = found["toxic"].to_numpy()
-    if len(set(label_of.tolist())) < 2:
+    def learn(table: pa.Table) -> pa.Table:
+        """Weights from all windows, in an order that does not depend on how they arrived."""
+        rows = sorted(zip(*[table[name].to_pylist() for name in ("toxic", "length", "inputs")], strict=True))
+        label_of, length = (np.array([row[i] for row in rows]) for i in (0, 1))
+        inputs = np.stack([np.frombuffer(row[2], np.float32).reshape(WINDOW, 2) for row in rows], 1)
+        both = 0 < label_of.sum() < len(label_of)
+        weights = [pickle.dumps(train(inputs, np.arange(WINDOW)[:, None] < length, label_of))] if both else []
+        return pa.table({"weights": pa.array(weights, pa.binary())})
+
+    found = _sample(rows, documents).mapInArrow(windows, "inputs binary, length long, toxic long")
+    weights = found.groupBy().applyInArrow(learn, "weights binary").first()
+    if weights is None:
         return None
-    inputs = np.stack([np.frombuffer(x, np.float32).reshape(WINDOW, 2) for x in found["inputs"].to_pylist()], 1)
-    real = np.arange(WINDOW)[:, None] < found["length"].to_numpy()
-    return Model(Evidence(keys, evidence_of(toxic, clean, sizes[1], sizes[0])), train(inputs, real, label_of))
+    return Model(Evidence(keys, evidence_of(toxic, clean, sizes[1], sizes[0])), pickle.loads(weights[0]))
 
 
 def score(documents: DataFrame, model: Model | None, *, text: str = "text", name: str = "toxicity") -> DataFrame:
