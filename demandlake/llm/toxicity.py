@@ -36,6 +36,8 @@ EXAMPLES = 30_000
 TRAINING_DOCUMENTS = 6000
 #: Windows of each clean document among them, those with the most evidence.
 CLEAN_WINDOWS = 4
+#: Text and windows that a worker handles at once. Runs of characters take some twenty times the memory of their text.
+_SLICE_BYTES, _AT_ONCE = 1 << 20, 512
 
 
 class Evidence:
@@ -203,7 +205,7 @@ def train(inputs: np.ndarray, real: np.ndarray, label: np.ndarray, epochs: int =
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean documents each word and run occurs."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         words = find_words(batch.column("text"), fold=LOWER_CASE)
         parts, runs = _features(words)
         owner = words.owner()
@@ -281,7 +283,7 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "toxic", docume
     shared = labelled.sparkSession.sparkContext.broadcast(others)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE_BYTES):
             for kind in (0, 1):
                 part = batch.filter(pa.array(batch.column("toxic").to_numpy() == kind))
                 words = find_words(part.column("text"), fold=LOWER_CASE)
@@ -322,13 +324,13 @@ def score(documents: DataFrame, model: Model | None, *, text: str = "text", name
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, _SLICE_BYTES):
             words = find_words(batch.column(text), fold=LOWER_CASE)
             inputs = _inputs(words, shared.value.evidence)
             owner, start, length = _windows(words)
             worst = np.zeros(batch.num_rows)
-            for begin in range(0, len(start), 2048):
-                part = slice(begin, begin + 2048)
+            for begin in range(0, len(start), _AT_ONCE):
+                part = slice(begin, begin + _AT_ONCE)
                 found, _ = predict(*_gather(inputs, start[part], length[part]), shared.value.weights)
                 np.maximum.at(worst, owner[part], found)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(worst)], [*batch.schema.names, name])
