@@ -5,7 +5,8 @@ page keeps the response; the others become revisit records that refer to it. Arc
 written through Spark's text writer (a record ends with its own separator), so any storage
 Spark can write to will do; the reader cuts them up by the length that each record states.
 
-A null page body is an empty payload. Repeated rows give repeated records. An empty table
+A null page body is an empty payload. Repeated rows give repeated records; pages that share an id but
+not their payload keep both. An empty table
 gives archives without records. Further columns are ignored.
 """
 
@@ -25,17 +26,18 @@ _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 
 
 def _record_id(page: Column) -> Column:
-    name = F.md5(F.concat(F.lit("page:"), page.cast("string")))
+    """Named for the page and its payload, since different captures of a page may share its id."""
+    name = F.md5(F.concat_ws(":", F.lit("page"), page.cast("string"), "digest"))
     parts = [F.substring(name, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
 
 def _first_of_each(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """``page`` and ``refers_to`` of the pages that repeat the payload of one with a larger id."""
-    headers = pages.select("page", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size"))
+    """``page``, ``digest`` and ``refers_to`` of the pages that repeat the payload of one with a larger id."""
+    headers = pages.select("page", "digest", F.octet_length("payload").alias("size"))
     headers = headers.where(F.col("size") >= min_bytes)
     kept = headers.groupBy("digest", "size").agg(F.max("page").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return headers.join(kept, ["digest", "size"]).where("page <> refers_to").select("page", "refers_to").distinct()
+    return headers.join(kept, ["digest", "size"]).where("page <> refers_to").select("page", "digest", "refers_to").distinct()
 
 
 def write_archives(
@@ -46,8 +48,8 @@ def write_archives(
     chosen = pages.select(
         F.col(id_column).alias("page"), F.regexp_replace(F.coalesce(url, F.lit("")), r"[\x00-\x20]+", "%20").alias("url"),
         F.coalesce(html, F.lit("")).cast("binary").alias("payload"),
-    )
-    records = chosen.join(_first_of_each(chosen, min_bytes), "page", "left")
+    ).withColumn("digest", F.sha1("payload"))
+    records = chosen.join(_first_of_each(chosen, min_bytes), ["page", "digest"], "left")
     again = F.col("refers_to").isNotNull()
     body = F.when(again, F.lit("")).otherwise(F.col("payload").cast("string"))
     block = F.concat(F.lit(_HTTP + "\r\nContent-Length: "), F.octet_length("payload").cast("string"), F.lit(_END), body)
@@ -57,7 +59,7 @@ def write_archives(
         F.concat(F.lit("WARC-Record-ID: "), _record_id(F.col("page"))),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.sha1("payload")),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(again, F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("refers_to")))),
         F.when(again, f"WARC-Profile: {_PROFILE}"),
         F.concat(F.lit("Page-ID: "), F.col("page").cast("string")),

@@ -38,3 +38,23 @@ def test_no_pages(spark, fresh_dir):
     path = os.path.join(fresh_dir, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert resolve_revisits(read_archives(spark, path)).count() == 0
+
+
+def test_captures_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    one, other = "a" * 1500, "b" * 1500
+    pages = spark.createDataFrame([(1, "u", one), (1, "u", other), (2, "v", one), (3, "w", other)], "page_id long, url string, html string")
+    write_archives(pages, f"{tmp_path}/shared-ids")
+    found = resolve_revisits(read_archives(spark, f"{tmp_path}/shared-ids")).collect()
+    assert sorted((r["page"], bytes(r["payload"]).decode(), r["record_type"], r["original_page"]) for r in found) == [
+        ("1", one, "revisit", "2"), ("1", other, "revisit", "3"), ("2", one, "response", None), ("3", other, "response", None),
+    ]
+
+
+def test_a_capture_of_its_own_is_no_revisit(spark, tmp_path):
+    one, other = "a" * 1500, "b" * 1500
+    pages = spark.createDataFrame([(1, "u", one), (1, "u", other), (2, "v", one)], "page_id long, url string, html string")
+    write_archives(pages, f"{tmp_path}/own")
+    found = resolve_revisits(read_archives(spark, f"{tmp_path}/own")).collect()
+    assert sorted((r["page"], bytes(r["payload"]).decode(), r["record_type"]) for r in found) == [
+        ("1", one, "revisit"), ("1", other, "response"), ("2", one, "response"),
+    ]
