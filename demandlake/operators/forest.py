@@ -3,7 +3,8 @@
 Every column is binned once: a text column by its categories, a number by up to 32 quantiles.
 To grow all trees by one level, each task adds up, per node and bin, the weight and the label
 of its share of the rows; the sums of a tree are then merged and its splits are chosen in a
-task of their own. Only splits reach the driver. Each tree sees all rows, weighted by a bootstrap.
+task of their own. Of two children only the lighter is added up; the other is what remains of
+their parent. Only splits reach the driver. Each tree sees all rows, weighted by a bootstrap.
 
 A text column can be split into one category and the rest, a number into low and high. With
 labels 0 and 1 the splits are those of the Gini index, and a prediction is the share of label 1.
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 from demandlake.session import cut_lineage
 
 BINS = 32
-# A task takes about this many rows, or more beyond the largest number of tasks; it holds one chunk of them at a time.
-ROWS_PER_TASK, MAX_TASKS, CHUNK = 400_000, 120, 100_000
+# A task takes up to this many rows, which are stored in chunks. Every task hands on sums of the same size, so few large ones are best.
+ROWS_PER_TASK, CHUNK = 4_000_000, 100_000
 # How often a row is drawn by a bootstrap of all rows: chances of 0, 1, 2, ... times, in 65536ths.
-_DRAWS = np.repeat(np.arange(9), [24109, 24109, 12055, 4018, 1005, 201, 33, 5, 1]).astype(np.float64)
+_DRAWS = np.repeat(np.arange(9), [24109, 24109, 12055, 4018, 1005, 201, 33, 5, 1]).astype(np.uint8)
+# What is known of a node once its split is chosen.
+_SPLIT = ("feature", "low", "high", "value", "left", "right", "lighter")
 
 
 @dataclass
@@ -58,6 +61,38 @@ class Forest:
             out[i] = np.searchsorted(cuts, rows[name].to_numpy(dtype=float), side="left")
         return out
 
+    def lighter_rows(self, tree: int, level: int, lighter: np.ndarray, bins: np.ndarray, drawn: np.ndarray,
+                     bits: dict[tuple, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The ``drawn`` rows in the lighter child of every split just above ``level``, and the place of that split in its level.
+
+        Sets of rows are held as one bit per row. ``bits`` keeps the rows that a split sends right, since trees share many splits.
+        """
+        place = np.zeros(len(drawn), dtype=np.uint16)
+        if not level:
+            picked = np.flatnonzero(drawn)
+            return picked, place.take(picked)
+        splits = list(zip(self.feature[tree].tolist(), self.low[tree].tolist(), self.high[tree].tolist()))
+        reached, found = {0: np.packbits(drawn)}, np.zeros(-(-len(drawn) // 8), dtype=np.uint8)
+        for above in range(level):
+            below, right = {}, np.zeros_like(found)
+            for node, rows in reached.items():
+                column, low, high = split = splits[node]
+                if column < 0:
+                    continue
+                if split not in bits:
+                    bits[split] = np.packbits((bins[column] >= low) & (bins[column] <= high))
+                went = rows & bits[split]
+                if above == level - 1:
+                    found |= went if lighter[node] else rows ^ went
+                else:
+                    right |= went
+                    below[2 * node + 1], below[2 * node + 2] = rows ^ went, went
+            if below:
+                place = 2 * place + np.unpackbits(right, count=len(drawn))
+            reached = below
+        picked = np.flatnonzero(np.unpackbits(found, count=len(drawn)))
+        return picked, place.take(picked)
+
     def nodes(self, tree: int, bins: np.ndarray, rows: np.ndarray, levels: int) -> np.ndarray:
         """The node that each of ``rows`` reaches after ``levels`` splits; rows of a leaf stay there."""
         node = np.zeros(len(rows), dtype=np.int64)
@@ -83,7 +118,7 @@ def _best_splits(tree: int, level: int, weight: list[np.ndarray], total: list[np
         allowed = np.random.default_rng([seed, tree, level]).random(allowed.shape).argsort(axis=1) < share
     base = s * s / np.maximum(n, 1)
     best = {"gain": 1e-10 * base + 1e-12, "feature": np.full(len(n), -1), "low": np.ones(len(n), dtype=int), "high": np.zeros(len(n), dtype=int),
-            "left": np.zeros(len(n)), "right": np.zeros(len(n))}
+            "left": np.zeros(len(n)), "right": np.zeros(len(n)), "lighter": np.zeros(len(n), dtype=bool)}
     for i, (c, k) in enumerate(features):
         if k is None:
             right_n = n[:, None] - np.cumsum(weight[c], axis=1)[:, :-1]
@@ -99,7 +134,8 @@ def _best_splits(tree: int, level: int, weight: list[np.ndarray], total: list[np
         rows = np.arange(len(n))
         better = gain[rows, at] > best["gain"]
         new = {"gain": gain[rows, at], "feature": c, "low": at + 1 if k is None else k, "high": 1 << 30 if k is None else k,
-               "left": left_s[rows, at] / np.maximum(left_n[rows, at], 1), "right": right_s[rows, at] / np.maximum(right_n[rows, at], 1)}
+               "left": left_s[rows, at] / np.maximum(left_n[rows, at], 1), "right": right_s[rows, at] / np.maximum(right_n[rows, at], 1),
+               "lighter": right_n[rows, at] < left_n[rows, at]}
         best = {name: np.where(better, new[name], old) for name, old in best.items()}
     return best | {"value": s / np.maximum(n, 1)}
 
@@ -134,65 +170,89 @@ def fit_forest(rows: DataFrame, label: str, text: Sequence[str], numbers: Sequen
     columns = forest.columns
     widths = [*(len(known) + 1 for known in forest.categories.values()), *(len(c) + 1 for c in forest.cuts.values())]
 
+    small = np.min_scalar_type(max(widths))
+
     def binned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(dict(zip(columns, forest.bins(batch)))).assign(_y=batch["_y"].to_numpy(dtype=float))
+        for number, chunk in enumerate(_chunks(batches)):
+            yield pd.DataFrame({"number": [number], "bins": [forest.bins(chunk).astype(small).tobytes()], "y": [chunk["_y"].to_numpy(dtype=float).tobytes()]})
 
-    tasks = min(max(-(-seen[0] // ROWS_PER_TASK), min(spark.sparkContext.defaultParallelism, -(-seen[0] // 10_000))), MAX_TASKS)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, -(-seen[0] // 10_000)) * -(-seen[0] // (cores * ROWS_PER_TASK))
     ordered = rows.select(key, *columns, F.col(label).cast("double").alias("_y")).repartition(tasks, key).sortWithinPartitions(key, *columns, "_y")
-    data = cut_lineage(ordered.mapInPandas(binned, ", ".join([*(f"`{c}` int" for c in columns), "_y double"])))
+    data = cut_lineage(ordered.mapInPandas(binned, "number int, bins binary, y binary"))
 
+    lighter = np.zeros((trees, size), dtype=bool)  # per split whether fewer rows go right
+    before = None
     for level in range(depth):
         first = 2**level - 1
-        # Nodes of this level that exist, numbered per tree.
-        open_nodes = [first + np.flatnonzero(np.repeat(f[first // 2:first] >= 0, 2)) if level else np.array([0]) for f in forest.feature]
-        if not any(map(len, open_nodes)):
+        # Nodes of the level above that were split; at the root, the tree itself.
+        split = [first // 2 + np.flatnonzero(f[first // 2:first] >= 0) if level else np.array([0]) for f in forest.feature]
+        if not any(map(len, split)):
             break
 
         def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             part = TaskContext.get().partitionId()
-            sums = [[np.zeros((2, len(nodes) * width)) for width in widths] for nodes in open_nodes]
-            for number, chunk in enumerate(_chunks(batches)):
-                bins, y = np.ascontiguousarray(chunk[columns].to_numpy(dtype=np.int64).T), chunk["_y"].to_numpy()
-                for tree, nodes in enumerate(open_nodes):
+            sums = [[np.zeros((2, len(nodes) * width)) for width in widths] for nodes in split]
+            chunks = (chunk for batch in batches for chunk in zip(batch["number"], batch["bins"], batch["y"]))
+            for number, bins, y in chunks:
+                y = np.frombuffer(y)
+                bins = np.frombuffer(bins, dtype=small).reshape(len(columns), -1)
+                bits = {}
+                for tree, nodes in enumerate(split):
                     if not len(nodes):
                         continue
                     rng = np.random.default_rng([seed, tree, part, number])
-                    drawn = _DRAWS[rng.integers(0, len(_DRAWS), len(y), dtype=np.uint16)]
-                    picked = np.flatnonzero(drawn)
-                    slot = np.full(2 ** (level + 1) - 1, -1)
-                    slot[nodes] = np.arange(len(nodes))
-                    slot = slot.take(forest.nodes(tree, bins, picked, level))
-                    if slot.min(initial=0) < 0:
-                        picked, slot = picked[slot >= 0], slot[slot >= 0]
-                    weight = drawn.take(picked)
+                    drawn = _DRAWS.take(rng.integers(0, len(_DRAWS), len(y), dtype=np.uint16))
+                    picked, place = forest.lighter_rows(tree, level, lighter[tree], bins, drawn > 0, bits)
+                    slot = np.zeros(2 ** max(level - 1, 0), dtype=np.int64)
+                    slot[nodes - first // 2] = np.arange(len(nodes))
+                    slot, weight = slot.take(place), drawn.take(picked).astype(float)
                     labels = weight * y.take(picked)
                     for column, width, into in zip(bins, widths, sums[tree]):
-                        at = slot * width + column.take(picked)
+                        at = slot * width
+                        at += column.take(picked)
                         into[0] += np.bincount(at, weight, into.shape[1])
                         into[1] += np.bincount(at, labels, into.shape[1])
-            for tree, nodes in enumerate(open_nodes):
+            for tree, nodes in enumerate(split):
                 if len(nodes):
                     yield pd.DataFrame({"tree": [tree], "part": [part], "sums": [np.concatenate(sums[tree], axis=1).tobytes()]})
 
-        def choose(parts: pd.DataFrame) -> pd.DataFrame:
+        def per_column(sums: np.ndarray, nodes: int) -> list[np.ndarray]:
+            return [c.reshape(2, nodes, -1) for c in np.split(sums.reshape(2, -1), np.cumsum(widths)[:-1] * nodes, axis=1)]
+
+        def choose(parts: pd.DataFrame, above: pd.DataFrame | None = None) -> pd.DataFrame:
+            if parts.empty:
+                return pd.DataFrame({name: [] for name in ("tree", "nodes", "splits", "sums")})
             tree = int(parts["tree"].iloc[0])
-            nodes = open_nodes[tree]
-            merged = sum(np.frombuffer(sums) for sums in parts.sort_values("part")["sums"]).reshape(2, -1)
-            columns_of = np.split(merged, np.cumsum(widths)[:-1] * len(nodes), axis=1)
-            weight, total = [[c[i].reshape(len(nodes), -1) for c in columns_of] for i in (0, 1)]
-            best = _best_splits(tree, level, weight, total, len(text), share, seed)
-            return pd.DataFrame({"tree": tree, "node": nodes} | {name: best[name] for name in ("feature", "low", "high", "value", "left", "right")})
-
-        partial = data.mapInPandas(add_up, "tree int, part int, sums binary")
-        found = partial.groupBy("tree").applyInPandas(
-            choose, "tree int, node int, feature int, low int, high int, value double, left double, right double").toPandas()
-        tree, node = found["tree"].to_numpy(), found["node"].to_numpy()
-        for name in ("feature", "low", "high", "value"):
-            getattr(forest, name)[tree, node] = found[name]
-        split = found["feature"].to_numpy() >= 0
-        forest.value[tree[split], 2 * node[split] + 1] = found["left"][split]
-        forest.value[tree[split], 2 * node[split] + 2] = found["right"][split]
+            nodes, sums = split[tree], per_column(sum(np.frombuffer(sums) for sums in parts.sort_values("part")["sums"]), len(split[tree]))
+            if above is not None:
+                known = np.frombuffer(above["nodes"].iloc[0], dtype=np.int64)
+                both = per_column(np.frombuffer(above["sums"].iloc[0]), len(known))
+                # The heavier child has what its parent has and the lighter one has not.
+                right = lighter[tree, nodes][:, None]
+                for i, light in enumerate(sums):
+                    heavy = both[i][:, np.searchsorted(known, nodes)] - light
+                    heavy[:, heavy[0] < 0.5] = 0
+                    sums[i] = np.stack([np.where(right, heavy, light), np.where(right, light, heavy)], axis=2).reshape(2, 2 * len(nodes), -1)
+                nodes = np.stack([2 * nodes + 1, 2 * nodes + 2], axis=1).ravel()
+            best = _best_splits(tree, level, [c[0] for c in sums], [c[1] for c in sums], len(text), share, seed)
+            splits = np.array([best[name] for name in _SPLIT], dtype=float)
+            return pd.DataFrame({"tree": [tree], "nodes": [nodes.astype(np.int64).tobytes()], "splits": [splits.tobytes()],
+                                 "sums": [np.concatenate([c.reshape(2, -1) for c in sums], axis=1).tobytes()]})
+
+        parts = data.mapInPandas(add_up, "tree int, part int, sums binary").groupBy("tree")
+        chosen = "tree int, nodes binary, splits binary, sums binary"
+        # The sums stay in the shared folder for the next level.
+        before = cut_lineage(parts.applyInPandas(choose, chosen) if before is None else parts.cogroup(before.groupBy("tree")).applyInPandas(choose, chosen))
+        for tree, nodes, splits in before.select("tree", "nodes", "splits").collect():
+            nodes = np.frombuffer(nodes, dtype=np.int64)
+            best = dict(zip(_SPLIT, np.frombuffer(splits).reshape(len(_SPLIT), -1)))
+            for name in ("feature", "low", "high", "value"):
+                getattr(forest, name)[tree, nodes] = best[name]
+            lighter[tree, nodes] = best["lighter"]
+            inner = best["feature"] >= 0
+            forest.value[tree, 2 * nodes[inner] + 1] = best["left"][inner]
+            forest.value[tree, 2 * nodes[inner] + 2] = best["right"][inner]
     return forest
 
 
