@@ -243,7 +243,11 @@ def fit_forest(rows: DataFrame, label: str, text: Sequence[str], numbers: Sequen
         parts = data.mapInPandas(add_up, "tree int, part int, sums binary").groupBy("tree")
         chosen = "tree int, nodes binary, splits binary, sums binary"
         # The sums stay in the shared folder for the next level.
-        before = cut_lineage(parts.applyInPandas(choose, chosen) if before is None else parts.cogroup(before.groupBy("tree")).applyInPandas(choose, chosen))
+        if before is None:
+            grown = parts.applyInPandas(lambda sums: choose(sums), chosen)  # a function of two arguments would also get the tree
+        else:
+            grown = parts.cogroup(before.groupBy("tree")).applyInPandas(choose, chosen)
+        before = cut_lineage(grown)
         for tree, nodes, splits in before.select("tree", "nodes", "splits").collect():
             nodes = np.frombuffer(nodes, dtype=np.int64)
             best = dict(zip(_SPLIT, np.frombuffer(splits).reshape(len(_SPLIT), -1)))

@@ -48,3 +48,11 @@ def test_stored_forest_predicts_the_same_also_for_unseen_categories(spark, fresh
     other = rows.unionByName(rows.withColumn("c", F.lit("never seen")))
     pairs = other.select(forest_prediction(forest).alias("a"), forest_prediction(load_forest(spark, path)).alias("b")).collect()
     assert len(pairs) == 1200 and all(r.a == r.b for r in pairs)
+
+
+def test_deeper_nodes_hold_the_means_of_their_rows(spark):
+    """Made-up labels, one for each of eight values, which only three splits one after the other can tell apart."""
+    rows = spark.createDataFrame([(i, "a", float(i % 8), float(2 ** (i % 8))) for i in range(800)], "id long, c string, x double, y double")
+    forest = fit_forest(rows, "y", ["c"], ["x"], trees=4, depth=7)
+    found = rows.select("y", forest_prediction(forest).alias("p")).collect()
+    assert len(found) == 800 and all(abs(r.y - r.p) < 1e-9 for r in found)
