@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from demandlake.functions.timestamps import hours_between, micros_between, month_start, parse_hour
 from demandlake.operators.profiling import histogram, missing_counts, value_counts
-from demandlake.operators.versions import drop_exact_duplicates, earliest_versions
+from demandlake.operators.versions import drop_exact_duplicates, earliest_versions, spread
 from demandlake.session import cut_lineage
 from demandlake.plans.base import CURRENT_READINGS_SQL, VALID_ROWS_SQL, current_readings, valid_rows
 from demandlake.sources.schemas import CATEGORICALS, MEASURES
@@ -50,9 +50,9 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows before and after exact-duplicate removal, and ids that still carry several versions.
 
     One pipeline: rows are grouped into distinct rows with their copy counts,
-    then per id, then summed, so no count needs a second scan or a join.
+    then per id, then summed, so no count needs a second exchange or a join.
     """
-    r = read_table(spark, root, "readings")
+    r = spread(read_table(spark, root, "readings"), "id")
     distinct_rows = r.groupBy(*r.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_id = distinct_rows.groupBy("id").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return per_id.agg(
@@ -147,12 +147,12 @@ def approx_active_stations(spark: SparkSession, root: str, rsd: float = 0.01) ->
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """True when both frames hold the same multiset of rows (NULLs compare equal).
 
-    One shuffle: rows of both sides are counted with opposite signs per
+    One shuffle, by the first column: rows of both sides are counted with opposite signs per
     distinct row, and any non-zero balance is a difference either way.
     """
     cols = left.columns
     tagged = left.withColumn("_side", F.lit(1)).unionByName(right.select(*cols).withColumn("_side", F.lit(-1)))
-    balance = tagged.groupBy(*cols).agg(F.sum("_side").alias("_b"))
+    balance = spread(tagged, cols[0]).groupBy(*cols).agg(F.sum("_side").alias("_b"))
     return balance.where(F.col("_b") != 0).isEmpty()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandlake.operators.interpolate import interpolate_linear, week_bucket
 from demandlake.operators.resample import monthly, weekly
-from demandlake.operators.versions import drop_exact_duplicates, latest_versions
+from demandlake.operators.versions import drop_exact_duplicates, latest_versions, spread
 
 NAN = float("nan")
 
@@ -120,3 +120,13 @@ def test_the_fill_does_not_depend_on_the_buckets(spark):
     assert got.keys() == plain.keys()
     for k, v in plain.items():
         assert (v is None and got[k] is None) or math.isclose(got[k], v, rel_tol=1e-12)
+
+
+def test_parts_grow_in_number_not_in_size(spark):
+    rows = spark.range(4000).selectExpr("id", "id % 7 AS v")
+    sizes = [len(part) for part in spread(rows.unionAll(rows), "id", rows=100).rdd.glom().collect()]
+    assert len(sizes) == 80 and sum(sizes) == 8000 and max(sizes) < 250
+    # Rows reach the comparison by one exchange and are not held in memory before it.
+    plan = drop_exact_duplicates(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(id") == plan.count("Exchange") == 1
+    assert plan.index("HashAggregate") < plan.index("Exchange") and "HashAggregate" not in plan[plan.index("Exchange"):]
