@@ -60,12 +60,12 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order:
     if existing is not None:
         old = touched_rows(existing, incoming, key, block_size).select(*tagged.columns)
         tagged = tagged.unionByName(old)
+    # Rows are exchanged once, by block: all versions of a key are in its block, and
+    # each block is written by one task as one file set, instead of one file per task and block.
+    tagged = tagged.repartition(BLOCK_COLUMN)
     if earliest:
-        tagged = tagged.withColumns({name: F.min(name).over(Window.partitionBy(key)) for name in earliest})
-    # Rows are grouped by block before the write, so each block is written by
-    # one task as one file set, instead of one file per task and block. A block
-    # holds at most block_size ids after the version pick, so no group is hot.
-    replace_parts(pick_first(tagged, [key], list(order)).repartition(BLOCK_COLUMN), path, BLOCK_COLUMN)
+        tagged = tagged.withColumns({name: F.min(name).over(Window.partitionBy(BLOCK_COLUMN, key)) for name in earliest})
+    replace_parts(pick_first(tagged, [BLOCK_COLUMN, key], list(order)), path, BLOCK_COLUMN)
 
 
 def read_table_rows(spark: SparkSession, path: str) -> DataFrame | None:

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from demandlake.operators import upsert as upserts
 from demandlake.operators.upsert import BLOCK_COLUMN, read_blocks, read_table_rows, touched_rows, upsert
 
 
@@ -49,3 +50,12 @@ def test_touched_blocks_are_read_with_a_pruned_scan(spark, fresh_dir):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert re.search(rf"PartitionFilters: \[.*{BLOCK_COLUMN}#\d+ IN \((1,8|8,1)\)", plan), plan
     assert sorted(r.id for r in rows.collect()) == [4, 5, 6, 7, 32, 33, 34, 35]
+
+
+def test_merged_rows_are_exchanged_once(spark, fresh_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(upserts, "replace_parts", lambda rows, path, column: written.append(rows))
+    rows = spark.range(100).selectExpr("id", "id AS version", "id AS since")
+    upserts.upsert(spark, fresh_dir, rows, "id", [F.col("version").desc()], 10, earliest=["since"])
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
