@@ -12,7 +12,7 @@ from demandlake.operators.upsert import read_table_rows
 from demandlake.plans import loading
 from demandlake.plans.quality import same_rows
 from demandlake.sources.schemas import READINGS_SCHEMA
-from demandlake.sources.tables import nan_measures_to_null, open_table, read_table, write_csv, write_table
+from demandlake.sources.tables import nan_measures_to_null, open_table, read_csv, read_table, write_csv, write_table
 from tests.oracle import assert_same_rows, duck
 
 NAMES = READINGS_SCHEMA.fieldNames()
@@ -106,3 +106,10 @@ def test_monthly_loads(spark, odd_root, fresh_dir, monkeypatch):
     assert same_rows(read_table_rows(spark, target).select(*NAMES), kept)
     assert_same_rows(map(tuple, loading.monthly_feed_loads(spark, odd_root, target).collect()), wanted)
     assert len(merged) == len(wanted) + 2
+
+
+def test_csv_files_are_bounded(spark, fresh_dir):
+    path = os.path.join(fresh_dir, "csv")
+    write_csv(spark.range(1000).coalesce(1), path, rows_per_file=100)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 10
+    assert read_csv(spark, path, "id long").count() == 1000
