@@ -113,3 +113,14 @@ def test_csv_files_are_bounded(spark, fresh_dir):
     write_csv(spark.range(1000).coalesce(1), path, rows_per_file=100)
     assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 10
     assert read_csv(spark, path, "id long").count() == 1000
+
+
+def test_monthly_loads_leave_old_months_where_they_are(spark, fresh_dir):
+    """Made-up readings, 100,000 a month with rising ids."""
+    month = F.floor(F.col("id") / 100_000).cast("int")
+    rows = spark.range(400_000).withColumn("received_at", F.add_months(F.lit("2017-01-01"), month).cast("timestamp_ntz"))
+    rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(1).cast(f.dataType).alias(f.name) for f in READINGS_SCHEMA])
+    rows.write.parquet(os.path.join(fresh_dir, "readings.parquet"))
+    target = os.path.join(fresh_dir, "kept")
+    assert [r.n_new for r in loading.monthly_feed_loads(spark, fresh_dir, target).collect()] == [100_000] * 4
+    assert spark.read.parquet(target).count() < 2 * 400_000  # all that was ever written
