@@ -11,7 +11,8 @@ The linear machine minimises ``|v|^2 / 2 + C sum max(0, 1 - y f(x))^2`` by Newto
 steps (Keerthi and DeCoste, 2005). A step needs the products of the features of
 the rows inside the margin, ``D x D`` numbers that the tasks add up batch by
 batch: the features of a batch are made when it is read and are never stored,
-and a handful of passes is enough.
+and a handful of passes is enough. Batches are worked on in single precision and
+added up in double, unless the minimum is wanted more closely than that allows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +49,12 @@ def fourier_map(d: int, gamma: float, components: int = 256, seed: int = 42) ->
 
 
 def fourier_features(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The features of the rows of ``x``, and a last one that is always 1."""
-    return np.column_stack([np.sqrt(2.0 / w.shape[1]) * np.cos(x @ w + b), np.ones(len(x))])
+    """The features of the rows of ``x``, and a last one that is always 1, in the precision of the arguments."""
+    z = x @ w
+    z += b
+    np.cos(z, out=z)
+    z *= float(np.sqrt(2.0 / w.shape[1]))
+    return np.column_stack([z, np.ones(len(x), dtype=z.dtype)])
 
 
 def _rows(column: pd.Series, width: int) -> np.ndarray:
@@ -56,23 +62,33 @@ def _rows(column: pd.Series, width: int) -> np.ndarray:
 
 
 def _margin_sums(data: DataFrame, w: np.ndarray, b: np.ndarray, v: np.ndarray) -> tuple[float, np.ndarray]:
-    """Over all rows inside the margin of ``v``: the loss, and the products of features with each other and the label."""
+    """Over all rows inside the margin of ``v``: the loss, and the products of features with each other and the label.
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    The features have the precision of ``w``, ``b`` and ``v``.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loss, products = 0.0, np.zeros((len(v), len(v) + 1))
-        for batch in batches:
-            z, y = fourier_features(_rows(batch["x"], len(w)), w, b), 2 * batch["y"].to_numpy() - 1
+        for rows in batches:
+            if not rows.num_rows:
+                continue
+            # The values of all rows lie one after the other, so they need no conversion row by row.
+            x = rows.column("x").flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1).astype(w.dtype)
+            y = (2 * rows.column("y").to_numpy(zero_copy_only=False) - 1).astype(w.dtype)
+            z = fourier_features(x, w, b)
             short = 1 - y * (z @ v)
             inside = short > 0
-            loss += float(np.sum(short[inside] ** 2))
-            products += z[inside].T @ np.column_stack([z[inside], y[inside]])
-        yield pd.DataFrame({"loss": [loss], "products": [products.tobytes()]})
+            z = z[inside]
+            loss += float(np.sum(short[inside].astype(float) ** 2))
+            products[:, :-1] += z.T @ z
+            products[:, -1] += z.T @ y[inside]
+        yield pa.RecordBatch.from_pydict({"loss": [loss], "products": [products.tobytes()]})
 
     def merge(one, other):
         return one[0] + other[0], one[1] + other[1]
 
     zero = (0.0, np.zeros(len(v) * (len(v) + 1)))
-    parts = data.mapInPandas(add_up, "loss double, products binary").rdd
+    parts = data.mapInArrow(add_up, "loss double, products binary").rdd
     loss, products = parts.treeAggregate(zero, lambda sums, part: merge(sums, (part.loss, np.frombuffer(part.products))), merge)
     return loss, products.reshape(len(v), len(v) + 1)
 
@@ -81,10 +97,12 @@ def fit_kernel_machine(rows: DataFrame, label: str, w: np.ndarray, b: np.ndarray
                        passes: int = 30, tolerance: float = 1e-4) -> np.ndarray:
     """Weights of the machine that tells ``label`` 1 from 0; the last one is the constant."""
     data = rows.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
+    precision = np.float32 if tolerance >= 1e-6 else np.float64
+    w, b = w.astype(precision), b.astype(precision)
     penalty = np.append(np.ones(w.shape[1]), 1e-9)  # the constant is free
     best, best_value, v = None, np.inf, np.zeros(len(penalty))
     for _ in range(passes):
-        loss, products = _margin_sums(data, w, b, v)
+        loss, products = _margin_sums(data, w, b, v.astype(precision))
         value = 0.5 * float(penalty @ v**2) + c * loss
         if value > best_value:
             v = 0.5 * (v + best)  # the step went too far
@@ -99,9 +117,10 @@ def fit_kernel_machine(rows: DataFrame, label: str, w: np.ndarray, b: np.ndarray
 
 def score_kernel_machine(rows: DataFrame, v: np.ndarray, w: np.ndarray, b: np.ndarray, features: str = "features") -> DataFrame:
     """``rows`` with a ``prediction`` of 1 or 0."""
+    w, b, v = (part.astype(np.float32) for part in (w, b, v))
 
     @F.pandas_udf("double")
     def side(column: pd.Series) -> pd.Series:
-        return pd.Series((fourier_features(_rows(column, len(w)), w, b) @ v > 0).astype(float))
+        return pd.Series((fourier_features(_rows(column, len(w)).astype(np.float32), w, b) @ v > 0).astype(float))
 
     return rows.withColumn("prediction", side(vector_to_array(F.col(features))))

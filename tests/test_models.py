@@ -63,6 +63,15 @@ def test_kernel_machine_finds_the_minimum(spark):
     assert np.abs(slope).max() < 1e-5
 
 
+def test_kernel_machine_works_in_single_precision(spark):
+    x, y = _ring(400)
+    w, b = fourier_map(2, 0.5, 20, 42)
+    assert fourier_features(*(part.astype(np.float32) for part in (x, w, b))).dtype == np.float32
+    df = spark.createDataFrame([(Vectors.dense(p), float(l)) for p, l in zip(x, y)], ["features", "_y"]).repartition(3)
+    single, double = (fit_kernel_machine(df, "_y", w, b, tolerance=t) for t in (1e-6, 1e-12))
+    assert np.abs(single - double).max() < 1e-2 * np.abs(double).max()
+
+
 def test_network_learns_from_one_batch_after_the_other(spark):
     x, y = _ring(600)
     rows = [(i, Vectors.dense(p), float(l), i % 5 == 0) for i, (p, l) in enumerate(zip(x, y))]
