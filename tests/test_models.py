@@ -72,6 +72,20 @@ def test_kernel_machine_works_in_single_precision(spark):
     assert np.abs(single - double).max() < 1e-2 * np.abs(double).max()
 
 
+def test_network_converts_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def label(value):
+        seen.add(1)
+        return value
+
+    x, y = _ring(100)
+    frame = spark.createDataFrame([(Vectors.dense(p), float(l), i % 5 == 0) for i, (p, l) in enumerate(zip(x, y))], ["features", "l", "is_val"])
+    train_network(frame.withColumn("y", label("l")), "features", "y", "is_val", hidden=(4,), epochs=4)
+    assert seen.value <= 200  # not once more in every epoch
+
+
 def test_network_learns_from_one_batch_after_the_other(spark):
     x, y = _ring(600)
     rows = [(i, Vectors.dense(p), float(l), i % 5 == 0) for i, (p, l) in enumerate(zip(x, y))]
