@@ -6,10 +6,11 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from demandlake.operators.interpolate import interpolate_linear, week_bucket
+from demandlake.operators.interpolate import fill_in_order, interpolate_linear, week_bucket
 from demandlake.operators.resample import monthly, weekly
 from demandlake.operators.versions import drop_exact_duplicates, latest_versions, spread
 
@@ -122,6 +123,27 @@ def test_the_fill_does_not_depend_on_the_buckets(spark):
         assert (v is None and got[k] is None) or math.isclose(got[k], v, rel_tol=1e-12)
 
 
+@pytest.mark.parametrize("size", [1, 3, 7, 1000])
+def test_gaps_are_filled_across_batches_of_any_size(size):
+    rng = np.random.default_rng(size)
+    series = {key: [[None if rng.random() < share else float(rng.normal()) for _ in range(n)] for share in (0.8, 0.1)]
+              for key, n in ((None, 20), (1, 90), (2, 1), (3, 50))}
+    rows = pa.table({
+        "key": pa.array([key for key, (a, _) in series.items() for _ in a], pa.int64()),
+        **{c: pa.array([v for columns in series.values() for v in columns[i]], pa.float64()) for i, c in enumerate("ab")},
+    })
+    filled = pa.Table.from_batches(fill_in_order(iter(rows.to_batches(max_chunksize=size)), ["a", "b"], ["key"]))
+    assert filled["key"].to_pylist() == rows["key"].to_pylist()
+    for i, c in enumerate("ab"):
+        assert filled[c].to_pylist() == [v for columns in series.values() for v in _brute_fill(columns[i])]
+
+
+def test_readings_are_exchanged_once_to_fill_gaps(spark):
+    rows = spark.createDataFrame([(1, 1, dt.datetime(2017, 1, 1), 1.0)], "id long, station_id long, ts timestamp_ntz, temp double")
+    plan = interpolate_linear(rows, ["temp"], ["station_id"], ["ts", "id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_parts_grow_in_number_not_in_size(spark):
     rows = spark.range(4000).selectExpr("id", "id % 7 AS v")
     sizes = [len(part) for part in spread(rows.unionAll(rows), "id", rows=100).rdd.glom().collect()]
