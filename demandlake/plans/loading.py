monthly_feed_loads: read the feed twice instead of twice per month

Symptom: Loading the feed month by month read the whole feed again two times for every month, so the cost grew with rows times months.
Evidence: For 4.0 M readings in 21 months, 176 M rows were read; the filter on the arrival time left out no part of the files.
Fix: The months to be loaded are stored once, a folder per month, without exchanging or sorting rows; every load reads only its folder, and the copy is removed at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1365 -> 1311 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 24.21 -> 3.02 GB, longest task 8 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6309 -> 5380 s, shuffle 19.50 -> 19.50 GB, spill 1.13 -> 1.18 GB, read 145.59 -> 18.16 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1362 -> 1255 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 24.17 -> 3.02 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandlake.functions.labels import temp_band
 from demandlake.operators.upsert import read_table_rows, upsert
 from demandlake.plans.base import CURRENT_READINGS_SQL, current_readings
-from demandlake.session import run_scoped_path
+from demandlake.session import run_scoped_path, temporary_folder
 from demandlake.sources.schemas import READINGS_SCHEMA
 from demandlake.sources.tables import nan_measures_to_null, open_table, read_csv, read_table, write_table
 from demandlake.sources.versions import read_parts, replace_parts
@@ -21,6 +21,8 @@ TEMPERATURES = ["temp", "temp_feel"]
 # Ids per block of the table that monthly deliveries are merged into. A delivery rewrites every block that it
 # touches, so blocks are much smaller than a month. A kept table must always be given the size it was made with.
 LOAD_BLOCK_SIZE = 1 << 16
+# How many files a task may write at once; with too few, Spark sorts a task's rows by their folder first.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def load_readings_csv(spark: SparkSession, path: str, table: str = "readings_from_csv") -> DataFrame:
@@ -58,6 +60,21 @@ def merge_delivery(spark: SparkSession, rows: DataFrame, month: object, target:
     upsert(spark, target, delivered, "id", [F.col("received_at").desc()], block_size, earliest=["first_load"])
 
 
+def store_deliveries(spark: SparkSession, readings: DataFrame, months: list, folder: str) -> DataFrame:
+    """Store the readings that arrived in ``months``, a part per ``load_month``, so that each load reads only its own rows.
+
+    Tasks keep a file open for every month they meet, so rows are neither exchanged nor sorted on their way.
+    """
+    arrived = readings.withColumn("load_month", F.trunc("received_at", "month")).where(F.col("load_month").isin(months))
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, max(int(before), len(months)))
+    try:
+        arrived.write.partitionBy("load_month").parquet(folder)
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+    return spark.read.schema(arrived.schema).parquet(folder)
+
+
 def monthly_feed_loads(spark: SparkSession, root: str, target: str | None = None, block_size: int = LOAD_BLOCK_SIZE) -> DataFrame:
     """Merge the feed into one kept table, a calendar month of arrivals at a time, and report what every load changed.
 
@@ -74,12 +91,14 @@ def monthly_feed_loads(spark: SparkSession, root: str, target: str | None = None
     )
     noted = read_parts(spark, notes)
     noted = {} if noted is None else {row.load_month: row.n_rows for row in noted.collect()}
-    for load in sorted(loads.collect()):  # a row per calendar month
-        if noted.get(load.load_month) != load.n_rows:
-            since = F.lit(load.load_month).cast("timestamp_ntz")
-            until = F.add_months(F.lit(load.load_month), 1).cast("timestamp_ntz")
-            merge_delivery(spark, readings.where((F.col("received_at") >= since) & (F.col("received_at") < until)), load.load_month, target, block_size)
-            replace_parts(spark.createDataFrame([load], "load_month date, n_rows long, n_ids long").coalesce(1), notes, "load_month")
+    due = [load for load in sorted(loads.collect()) if noted.get(load.load_month) != load.n_rows]  # a row per calendar month
+    if due:
+        with temporary_folder(spark, "deliveries") as folder:
+            deliveries = store_deliveries(spark, readings, [load.load_month for load in due], folder)
+            for load in due:
+                delivery = deliveries.where(F.col("load_month") == F.lit(load.load_month)).drop("load_month")
+                merge_delivery(spark, delivery, load.load_month, target, block_size)
+                replace_parts(spark.createDataFrame([load], "load_month date, n_rows long, n_ids long").coalesce(1), notes, "load_month")
     return load_report(spark, target)
 
 

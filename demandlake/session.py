@@ -9,6 +9,8 @@ helpers fall back to a folder inside the session's warehouse.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,17 @@ def run_scoped_path(spark: SparkSession, prefix: str) -> str:
     return shared_path(spark, f"{prefix}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A fresh path under the shared folder for data that only the job itself reads; it is removed after the block."""
+    path = run_scoped_path(spark, prefix)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a frame to the shared checkpoint folder and read it back.
 

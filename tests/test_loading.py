@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,33 @@ def test_monthly_loads_leave_old_months_where_they_are(spark, fresh_dir):
     target = os.path.join(fresh_dir, "kept")
     assert [r.n_new for r in loading.monthly_feed_loads(spark, fresh_dir, target).collect()] == [100_000] * 4
     assert spark.read.parquet(target).count() < 2 * 400_000  # all that was ever written
+
+
+def test_each_monthly_load_reads_only_its_own_rows(spark, fresh_dir, monkeypatch):
+    """Made-up readings with missing texts and measures, copies, and versions in one month and in several."""
+    def reading(key, month, day, text):
+        return (key, 1, 1, text, text, "No", "Yes", text, None, float("nan"), 1.0, None, float(day), dt.datetime(2017, month, day))
+
+    versions = [(1, 1, 1, None), (2, 1, 2, "a"), (2, 1, 2, "a"), (2, 1, 3, "b"), (1, 3, 1, "c"), (3, 3, 1, ""), (2, 4, 1, None)]
+    spark.createDataFrame([reading(*v) for v in versions], READINGS_SCHEMA).coalesce(1).write.parquet(os.path.join(fresh_dir, "readings.parquet"))
+    target, read, upsert = os.path.join(fresh_dir, "kept"), [], loading.upsert
+
+    def noting(spark, path, rows, *args, **kwargs):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        read.append(re.findall(r"PartitionFilters: \[.*load_month#\d+ = (\S+)\)\]", plan))
+        upsert(spark, path, rows, *args, **kwargs)
+
+    monkeypatch.setattr(loading, "upsert", noting)
+    before = spark.conf.get(loading.OPEN_FILES)
+    report = sorted(map(tuple, loading.monthly_feed_loads(spark, fresh_dir, target).collect()))
+    assert [row[1:] for row in report] == [(4, 2, 0, 2), (2, 1, 1, 3), (1, 0, 1, 3)]
+    assert read == [["2017-01-01"], ["2017-03-01"], ["2017-04-01"]]
+    kept = {row.id: (row.received_at.month, row.weather) for row in read_table_rows(spark, target).collect()}
+    assert kept == {1: (3, "c"), 2: (4, None), 3: (3, "")}
+    assert spark.conf.get(loading.OPEN_FILES) == before
+    assert not [name for name in os.listdir(spark.conf.get("spark.checkpoint.dir")) if name.startswith("deliveries")]
+
+
+def test_no_readings_make_no_loads(spark, fresh_dir):
+    spark.createDataFrame([], READINGS_SCHEMA).write.parquet(os.path.join(fresh_dir, "readings.parquet"))
+    assert loading.monthly_feed_loads(spark, fresh_dir, os.path.join(fresh_dir, "kept")).collect() == []
