@@ -25,11 +25,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlake.operators.versions import pick_first
+from demandlake.operators.versions import pick_first, spread
 from demandlake.sources.versions import read_parts, replace_parts
 
 BLOCK_COLUMN = "key_block"
 DEFAULT_BLOCK_SIZE = 1 << 22
+# Keys that are merged and stored together: larger blocks are cut into slices of this size.
+SLICE_COLUMN = "key_slice"
+SLICE_SIZE = 1 << 17
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame | None:
@@ -60,12 +63,17 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: str, order:
     if existing is not None:
         old = touched_rows(existing, incoming, key, block_size).select(*tagged.columns)
         tagged = tagged.unionByName(old)
-    # Rows are exchanged once, by block: all versions of a key are in its block, and
-    # each block is written by one task as one file set, instead of one file per task and block.
-    tagged = tagged.repartition(BLOCK_COLUMN)
+    # Rows are exchanged once: all versions of a key are in its slice of its block, and each slice is
+    # written by one task as one file, instead of one file per task and block.
+    group = [BLOCK_COLUMN]
+    if block_size > SLICE_SIZE:
+        group.append(SLICE_COLUMN)
+        tagged = spread(tagged.withColumn(SLICE_COLUMN, block_of(key, SLICE_SIZE)), *group)
+    else:
+        tagged = tagged.repartition(*group)
     if earliest:
-        tagged = tagged.withColumns({name: F.min(name).over(Window.partitionBy(BLOCK_COLUMN, key)) for name in earliest})
-    replace_parts(pick_first(tagged, [BLOCK_COLUMN, key], list(order)), path, BLOCK_COLUMN)
+        tagged = tagged.withColumns({name: F.min(name).over(Window.partitionBy(*group, key)) for name in earliest})
+    replace_parts(pick_first(tagged, [*group, key], list(order)).drop(SLICE_COLUMN), path, BLOCK_COLUMN)
 
 
 def read_table_rows(spark: SparkSession, path: str) -> DataFrame | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandlake.operators import upsert as upserts
@@ -52,10 +53,27 @@ def test_touched_blocks_are_read_with_a_pruned_scan(spark, fresh_dir):
     assert sorted(r.id for r in rows.collect()) == [4, 5, 6, 7, 32, 33, 34, 35]
 
 
-def test_merged_rows_are_exchanged_once(spark, fresh_dir, monkeypatch):
+@pytest.mark.parametrize("block_size", [10, upserts.DEFAULT_BLOCK_SIZE])
+def test_merged_rows_are_exchanged_once(spark, fresh_dir, monkeypatch, block_size):
     written = []
     monkeypatch.setattr(upserts, "replace_parts", lambda rows, path, column: written.append(rows))
     rows = spark.range(100).selectExpr("id", "id AS version", "id AS since")
-    upserts.upsert(spark, fresh_dir, rows, "id", [F.col("version").desc()], 10, earliest=["since"])
+    upserts.upsert(spark, fresh_dir, rows, "id", [F.col("version").desc()], block_size, earliest=["since"])
     plan = written[0]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_a_large_block_is_merged_in_slices(spark, fresh_dir, monkeypatch):
+    """No task holds a whole block; versions of a key, also of a missing one, still meet."""
+    monkeypatch.setattr(upserts, "SLICE_SIZE", 10)
+    path, order = os.path.join(fresh_dir, "t"), [F.col("v").desc_nulls_last()]
+    rows = [(i, v) for i in range(200) for v in (0, i % 3, None)] + [(None, 1), (None, 2)]
+    upsert(spark, path, spark.createDataFrame(rows, "id long, v int"), "id", order, block_size=1000)
+    for _ in range(2):
+        upsert(spark, path, spark.createDataFrame([(5, 9), (5, 9), (6, None), (300, None)], "id long, v int"), "id", order, block_size=1000)
+        stored = read_table_rows(spark, path)
+        assert sorted(map(tuple, stored.where("id is not null").collect())) == [(i, 9 if i == 5 else i % 3) for i in range(200)] + [(300, None)]
+        assert [row.v for row in stored.where("id is null").collect()] == [2]
+    files = stored.where("id is not null").groupBy(F.input_file_name().alias("file")).agg(F.collect_set(F.floor(F.col("id") / 10)).alias("slices")).collect()
+    assert len(files) > 1
+    assert len({k for file in files for k in file.slices}) == sum(len(file.slices) for file in files)  # each in one file
