@@ -131,7 +131,8 @@ def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
 def apply_batch(spark: SparkSession, rows: DataFrame, batch_id: int, paths: FeedPaths,
                 block_size: int = DEFAULT_BLOCK_SIZE) -> None:
     """Fold one micro-batch into the change log, the current table and the daily peaks (replay-safe)."""
-    batch = latest_versions(rows, "id", "received_at")
+    # Exchanged first: else every task would sort all rows of its files to drop the few that a newer version replaces.
+    batch = latest_versions(rows.repartition("id"), "id", "received_at")
     batch = batch.withColumns({m: no_nan(m) for m in MEASURES}).select(*READING_COLUMNS)
     batch = batch.persist()
     try:

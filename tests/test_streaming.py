@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from demandlake.streaming import feed
 from demandlake.streaming.aggregates import daily_peak, hourly_demand, weekly_demand
 from demandlake.streaming.feed import (
     STREAM_INGEST_READINGS_SQL, FeedPaths, apply_batch, change_log, current_table, run_ingestion,
@@ -121,3 +122,12 @@ def test_batch_that_stopped_after_its_change_log_is_finished_on_replay(spark, od
     assert_same_rows(_kept_weekly(spark, paths), con.sql(STREAM_CITY_WEEKLY_DEMAND_SQL).fetchall())
     assert_same_rows([tuple(r) for r in current_table(spark, paths).collect()],
                      con.sql(STREAM_INGEST_READINGS_SQL).fetchall())
+
+
+def test_versions_are_picked_after_the_exchange(spark, odd_root, fresh_dir, monkeypatch):
+    """Tasks that read the feed do not sort it: they would hold all rows of their files."""
+    plans = []
+    monkeypatch.setattr(feed, "upsert", lambda spark, path, rows, *args: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    apply_batch(spark, spark.read.parquet(os.path.join(odd_root, "readings.parquet")), 0, FeedPaths.under(fresh_dir))
+    before, _, reading = plans[0].rpartition("Exchange")
+    assert "Sort" in before and "Sort" not in reading
